@@ -208,3 +208,11 @@ LATEST_ALERTS_SQL = _with(f"""
 SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC NULLS FIRST, id DESC) AS INTEGER) AS rank,
        id, city, alert_level, alert_message, "timestamp" FROM alerts WHERE {_RETAINED}
 ORDER BY rank LIMIT 50""")
+
+# Stored-table jobs (stationflow.plans.tables_jobs): what each writes and returns.
+UPSERT_CURRENT_SQL = _with(f"SELECT {CURRENT_COLS} FROM cur")
+APPEND_HISTORY_SQL = _with(f"SELECT id, {CURRENT_COLS} FROM history")
+APPEND_ALERTS_SQL = _with("SELECT id, city, \"timestamp\", alert_level, alert_message FROM alerts")
+APPLY_RETENTION_SQL = _with(f"SELECT id, {CURRENT_COLS} FROM history WHERE {_RETAINED}")
+BACKFILL_TABLES_SQL = _with(f"""
+SELECT id, city, "timestamp", alert_level, alert_message FROM alerts WHERE {_RETAINED}""")

@@ -55,6 +55,9 @@ _CURRENT_SCHEMA = T.StructType([
     T.StructField("weather_code", T.IntegerType()), T.StructField("weather_description", T.StringType()),
     T.StructField("alert_level", T.StringType()),
 ])
+# Stored snapshots also keep the arrival order of each row and their version.
+_CURRENT_STORED = T.StructType(list(_CURRENT_SCHEMA.fields) + [T.StructField("seq", T.LongType()),
+                                                               T.StructField("version", T.LongType())])
 _HISTORY_SCHEMA = T.StructType([T.StructField("id", T.LongType())] + list(_CURRENT_SCHEMA.fields))
 _ALERT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("city", T.StringType()),
@@ -118,8 +121,7 @@ class WeatherStore:
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(table))
-        cur_schema = T.StructType(list(_CURRENT_SCHEMA.fields) + [T.StructField("version", T.LongType())])
-        self._empty(cur_schema).write.mode("append").partitionBy("version").parquet(self.path(CURRENT))
+        self._empty(_CURRENT_STORED).write.mode("append").partitionBy("version").parquet(self.path(CURRENT))
 
     # -- reading --------------------------------------------------------------
 
@@ -135,14 +137,14 @@ class WeatherStore:
             return None
         return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=row["c"])
 
-    def current(self, version: int | None = None) -> DataFrame:
+    def current(self, version: int | None = None, with_seq: bool = False) -> DataFrame:
         """The newest committed snapshot (or an explicit version)."""
         version = self.committed_version() if version is None else version
-        schema = T.StructType(list(_CURRENT_SCHEMA.fields) + [T.StructField("version", T.LongType())])
-        df = self.spark.read.schema(schema).parquet(self.path(CURRENT))
+        df = self.spark.read.schema(_CURRENT_STORED).parquet(self.path(CURRENT))
+        cols = CURRENT_COLUMNS + (["seq"] if with_seq else [])
         if version is None:
-            return df.limit(0).select(*CURRENT_COLUMNS)
-        return df.where(F.col("version") == F.lit(version)).select(*CURRENT_COLUMNS)
+            return df.limit(0).select(*cols)
+        return df.where(F.col("version") == F.lit(version)).select(*cols)
 
     def _log(self, table: str, schema: T.StructType, columns: list[str]) -> DataFrame:
         full = T.StructType(list(schema.fields) + _LOG_PARTITIONS)
@@ -201,11 +203,13 @@ class WeatherStore:
         self._write_log(rows, ALERTS, batch_id, spread)
 
     def upsert_current(self, batch_current: DataFrame, batch_id: int) -> None:
-        """Write snapshot ``batch_id`` = newest committed snapshot + the batch's rows, then commit it."""
-        previous_version = self.committed_version()
-        previous = None if previous_version is None else self.current(previous_version)
-        if previous_version is not None and previous_version >= batch_id:
-            previous = self.current(self._version_before(batch_id))
+        """Write snapshot ``batch_id`` = last committed snapshot before it + the batch, then commit.
+
+        ``batch_current`` carries the 19 current columns and ``seq``
+        (see :func:`stationflow.operators.current.keyed_current_rows`).
+        """
+        previous_version = self._version_before(batch_id)
+        previous = None if previous_version is None else self.current(previous_version, with_seq=True)
         merged = upsert_current(previous, batch_current).withColumn("version", F.lit(int(batch_id)).cast("long"))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.path(CURRENT)))

@@ -216,3 +216,16 @@ APPEND_ALERTS_SQL = _with("SELECT id, city, \"timestamp\", alert_level, alert_me
 APPLY_RETENTION_SQL = _with(f"SELECT id, {CURRENT_COLS} FROM history WHERE {_RETAINED}")
 BACKFILL_TABLES_SQL = _with(f"""
 SELECT id, city, "timestamp", alert_level, alert_message FROM alerts WHERE {_RETAINED}""")
+
+# Request rows of the station catalog (stationflow.plans.poll_jobs.api_requests), chunks of 19.
+API_REQUESTS_SQL = """
+WITH s AS (
+  SELECT station_id, latitude, longitude, row_number() OVER (ORDER BY station_ord, station_id) - 1 AS r
+  FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT CAST(r // 19 AS BIGINT) AS chunk, list(station_id ORDER BY r) AS station_ids,
+       string_agg(CAST(latitude AS VARCHAR), ',' ORDER BY r) AS latitude,
+       string_agg(CAST(longitude AS VARCHAR), ',' ORDER BY r) AS longitude,
+       'temperature_2m,relative_humidity_2m,apparent_temperature,precipitation,wind_speed_10m,wind_gusts_10m,weather_code,surface_pressure' AS current,
+       'auto' AS timezone
+FROM s GROUP BY 1"""

@@ -63,6 +63,36 @@ def filter_cities(current: DataFrame, cities: CitySelection = None) -> DataFrame
     return select_cities(current.select(*CURRENT_COLUMNS), cities)
 
 
+# Display labels of the conditions table, metric and imperial.
+CONDITIONS_LABELS = [
+    ("city", "City", "City"),
+    ("country", "Country", "Country"),
+    ("temperature_c", "Temperature (°C)", None),
+    ("temperature_f", None, "Temperature (°F)"),
+    ("apparent_temperature_c", "Feels Like (°C)", None),
+    ("apparent_temperature_f", None, "Feels Like (°F)"),
+    ("humidity_pct", "Humidity (%)", "Humidity (%)"),
+    ("wind_speed_kmh", "Wind (km/h)", None),
+    ("wind_speed_mph", None, "Wind (mph)"),
+    ("wind_gusts_kmh", "Gusts (km/h)", None),
+    ("wind_gusts_mph", None, "Gusts (mph)"),
+    ("precipitation_mm", "Precipitation (mm)", "Precipitation (mm)"),
+    ("pressure_hpa", "Pressure (hPa)", "Pressure (hPa)"),
+    ("weather_description", "Conditions", "Conditions"),
+    ("alert_level", "Alert", "Alert"),
+]
+
+
+def conditions_report(current: DataFrame, use_fahrenheit: bool = False) -> DataFrame:
+    """Current rows with display labels in metric or imperial units; absent columns are skipped."""
+    cols = []
+    for name, metric, imperial in CONDITIONS_LABELS:
+        label = imperial if use_fahrenheit else metric
+        if label is not None and name in current.columns:
+            cols.append(F.col(name).alias(label))
+    return current.select(*cols)
+
+
 def map_points(current: DataFrame, cities: CitySelection = None) -> DataFrame:
     """City coordinates for a map; NULL coordinates are kept."""
     return select_cities(current, cities).select("city", "latitude", "longitude")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stationflow.operators import reports as R
 from stationflow.operators.current import current_rows
 from stationflow.operators.enrich import enrich
+from stationflow.operators.ranking import rank_all
 from stationflow.schemas import ALERT_COLUMNS, HISTORY_COLUMNS
 from stationflow.sources.catalog import newest_timestamp, read_table
 
@@ -204,3 +205,40 @@ def history_preview(spark: SparkSession, data_dir: str, as_of=None, n: int = 10)
 def latest_alerts(spark: SparkSession, data_dir: str, as_of=None, n: int = 50) -> DataFrame:
     as_of = default_as_of(spark, data_dir, as_of)
     return R.latest_alerts(alerts_table(spark, data_dir), as_of, n)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, hours: int = 6,
+                      cities: Iterable[str] | None = None, use_fahrenheit: bool = False) -> DataFrame:
+    """One dashboard refresh for the chosen controls, as one payload table.
+
+    Rows are ``panel`` (``current``, ``temperature_series``, ``wind_series``,
+    ``alerts``, ``kpis``), ``position`` within the panel (display order) and
+    ``item`` (the row as JSON).  The KPI cards ignore the city selection, the
+    alert feed always covers 6 hours; the other panels follow the controls.
+    """
+    as_of = default_as_of(spark, data_dir, as_of)
+    current = current_table(spark, data_dir)
+    history = history_table(spark, data_dir)
+    alerts = alerts_table(spark, data_dir)
+    opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+    def panel(name: str, df: DataFrame, order: list) -> DataFrame:
+        ranked = rank_all(df, order, "position")
+        item = F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts)
+        return ranked.select(F.lit(name).alias("panel"), "position", item.alias("item"))
+
+    shown = R.filter_cities(current, cities)
+    parts = [
+        panel("current", R.conditions_report(shown, use_fahrenheit), [F.col("City").asc()]),
+        panel("temperature_series", R.temperature_series(history, as_of, hours, cities, use_fahrenheit),
+              [F.col("timestamp").asc(), F.col("id").asc()]),
+        panel("wind_series", R.wind_series(history, as_of, hours, cities, use_fahrenheit),
+              [F.col("timestamp").asc(), F.col("id").asc()]),
+        panel("alerts", R.alert_feed(alerts, as_of), [F.col("timestamp").desc(), F.col("id").desc()]),
+        panel("kpis", R.kpi_cards(R.dashboard_kpis(current, history, as_of), use_fahrenheit),
+              [F.col("position").asc()]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -97,6 +97,11 @@ class WeatherStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit and retention logs are read once per store object and then
+        # kept up to date by this object's own writes.
+        self._versions: set[int] | None = None
+        self._cutoff: datetime | None = None
+        self._cutoff_loaded = False
 
     # -- paths and creation ---------------------------------------------------
 
@@ -125,17 +130,25 @@ class WeatherStore:
 
     # -- reading --------------------------------------------------------------
 
+    def _committed(self) -> set[int]:
+        if self._versions is None:
+            rows = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self.path("_commits")).select(
+                "version").distinct().collect()
+            self._versions = {r["version"] for r in rows if r["version"] is not None}
+        return self._versions
+
     def committed_version(self) -> int | None:
-        row = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self.path("_commits")).agg(
-            F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        versions = self._committed()
+        return max(versions) if versions else None
 
     def retention_cutoff(self) -> datetime | None:
-        row = self.spark.read.schema(_RETENTION_SCHEMA).parquet(self.path("_retention")).agg(
-            F.unix_micros(F.max("cutoff")).alias("c")).first()
-        if row is None or row["c"] is None:
-            return None
-        return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=row["c"])
+        if not self._cutoff_loaded:
+            row = self.spark.read.schema(_RETENTION_SCHEMA).parquet(self.path("_retention")).agg(
+                F.unix_micros(F.max("cutoff")).alias("c")).first()
+            if row is not None and row["c"] is not None:
+                self._cutoff = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=row["c"])
+            self._cutoff_loaded = True
+        return self._cutoff
 
     def current(self, version: int | None = None, with_seq: bool = False) -> DataFrame:
         """The newest committed snapshot (or an explicit version)."""
@@ -216,14 +229,14 @@ class WeatherStore:
         self._commit(batch_id)
 
     def _version_before(self, batch_id: int) -> int | None:
-        row = (self.spark.read.schema(_COMMITS_SCHEMA).parquet(self.path("_commits"))
-               .where(F.col("version") < F.lit(int(batch_id))).agg(F.max("version").alias("v")).first())
-        return None if row is None else row["v"]
+        earlier = [v for v in self._committed() if v < batch_id]
+        return max(earlier) if earlier else None
 
     def _commit(self, version: int) -> None:
         row = self.spark.range(1).select(F.lit(int(version)).cast("long").alias("version"),
                                          F.current_timestamp().alias("committed_at"))
         row.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        self._committed().add(int(version))
 
     def apply_retention(self, as_of, batch_id: int = 0, hours: int = RETENTION_HOURS) -> None:
         """Record the cutoff ``as_of - hours``; older history and alert rows stop being visible."""
@@ -231,6 +244,8 @@ class WeatherStore:
         row = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"),
                                          ts_lit(cut).alias("cutoff"))
         row.coalesce(1).write.mode("append").parquet(self.path("_retention"))
+        current = self.retention_cutoff()
+        self._cutoff = cut if current is None or cut > current else current
 
     def write_quarantine(self, rejects: DataFrame, batch_id: int) -> None:
         """Rows set aside with ``source_id``, ``raw`` text and ``reason``."""

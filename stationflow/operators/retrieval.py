@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 
 # Largest reference set shipped to every task (rows x dimensions doubles).
 MAX_BROADCAST_VALUES = 50_000_000
+# References scored at a time per question, to bound the working memory of a task.
+_CHUNK_ROWS = 8192
 
 
 class ReferenceSetTooLarge(ValueError):
@@ -75,8 +77,10 @@ def nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "questi
                 if vec is None or len(ref_keys) == 0:
                     continue
                 q = np.asarray(vec, dtype=np.float64)
-                diff = ref_m - q
-                dist = np.einsum("ij,ij->i", diff, diff)
+                dist = np.empty(len(ref_keys), dtype=np.float64)
+                for lo in range(0, len(ref_keys), _CHUNK_ROWS):
+                    diff = ref_m[lo:lo + _CHUNK_ROWS] - q
+                    dist[lo:lo + _CHUNK_ROWS] = np.einsum("ij,ij->i", diff, diff)
                 best = np.lexsort((order_keys, dist))[:kk]
                 for rank, idx in enumerate(best, start=1):
                     rows.append((qid, rank, ref_keys[idx], float(dist[idx])))

@@ -111,22 +111,34 @@ class WeatherStore:
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def _exists(self, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def create_tables(self) -> None:
         """Create every table folder with its schema if it does not exist yet."""
         log_schema = T.StructType(list(_HISTORY_SCHEMA.fields) + _LOG_PARTITIONS)
         alert_schema = T.StructType(list(_ALERT_SCHEMA.fields) + _LOG_PARTITIONS)
+        fresh = not self._exists("_commits")
         for table, schema, parts in [
             (HISTORY, log_schema, ["event_date", "batch_id"]),
             (ALERTS, alert_schema, ["event_date", "batch_id"]),
             (QUARANTINE, _QUARANTINE_SCHEMA, ["batch_id"]),
-            ("_commits", _COMMITS_SCHEMA, []),
+            (CURRENT, _CURRENT_STORED, ["version"]),
             ("_retention", _RETENTION_SCHEMA, []),
+            ("_commits", _COMMITS_SCHEMA, []),
         ]:
+            if self._exists(table):
+                continue
             writer = self._empty(schema).write.mode("append")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(table))
-        self._empty(_CURRENT_STORED).write.mode("append").partitionBy("version").parquet(self.path(CURRENT))
+        if fresh:
+            # A new store has no commits and no retention cutoff yet.
+            self._versions = set()
+            self._cutoff, self._cutoff_loaded = None, True
 
     # -- reading --------------------------------------------------------------
 

@@ -241,16 +241,15 @@ def dashboard_kpis(current: DataFrame, history: DataFrame, as_of) -> DataFrame:
         r(F.max("wind_speed_mph")).alias("max_wind_mph"),
         F.count_if(_not_normal()).alias("active_alerts"),
     )
-    points = history_count(history, as_of).withColumnRenamed("n", "data_points")
-    # Both sides are single-row global aggregates.
-    return figures.crossJoin(points).where(F.col("city_count") > F.lit(0))
+    points = history_count(history, as_of).scalar()
+    return figures.withColumn("data_points", points).where(F.col("city_count") > F.lit(0))
 
 
 def kpi_cards(kpis: DataFrame, use_fahrenheit: bool = False) -> DataFrame:
     """Five labelled cards from the dashboard figures, in display order.
 
     With no current rows the figures table is empty; counts then show 0 and
-    the averages NULL, which a right join against the fixed card list gives.
+    the averages NULL.
     """
     temp, temp_unit = ("avg_temp_f", "°F") if use_fahrenheit else ("avg_temp_c", "°C")
     wind, wind_unit = ("max_wind_mph", "mph") if use_fahrenheit else ("max_wind_kmh", "km/h")
@@ -268,11 +267,9 @@ def kpi_cards(kpis: DataFrame, use_fahrenheit: bool = False) -> DataFrame:
         card(4, "Active Alerts", count_or_zero("active_alerts"), ""),
         card(5, "Data Points", count_or_zero("data_points"), ""),
     )
-    # One row whether or not the figures exist: a left join of a one-row anchor.
-    anchor = kpis.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    figures = kpis.withColumn("_one", F.lit(1))
-    joined = anchor.join(figures, "_one", "left")
-    return joined.select(F.inline(cards))
+    # A global aggregate has exactly one row, also over an empty input.
+    figures = kpis.agg(*[F.max(c).alias(c) for c in kpis.columns])
+    return figures.select(F.inline(cards))
 
 
 # --- history and alert logs --------------------------------------------------

@@ -7,19 +7,21 @@ questions against it with numpy, in doubles, and keeps the ``k`` best per
 question.  No join pairs questions with references, so nothing grows with
 ``questions x references`` beyond one task's batch.
 
-Approximate search, for reference sets too large to broadcast: Spark ML's
-bucketed random projection LSH joins the two sides on hash buckets, the true
-squared distances of the candidate pairs are recomputed, and a per-question
-``row_number`` limit keeps the ``k`` best.
+Approximate search, for reference sets too large to broadcast: an
+inverted-file index.  Spark ML's k-means clusters the references; each
+question probes its few nearest clusters through an equi-join on the cluster
+id, the true squared distances of those candidates are computed, and a
+per-question ``row_number`` limit keeps the ``k`` best.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,24 +94,62 @@ def nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "questi
 
 def approx_nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "question_id",
                    query_vec: str = "embedding", ref_key: str = "example_id", ref_vec: str = "embedding",
-                   bucket_length: float = 2.0, num_hash_tables: int = 6, seed: int = 17) -> DataFrame:
-    """Approximate ``k`` nearest references per query via LSH, with exact distances of candidates."""
-    q = queries.where(F.col(query_vec).isNotNull()).select(
-        F.col(query_id).alias("_qid"), F.col(query_vec).alias("_qarr"),
-        array_to_vector(F.col(query_vec)).alias("features"))
+                   n_clusters: int | None = None, n_probe: int = 3, seed: int = 17,
+                   max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Approximate ``k`` nearest references per query with an inverted-file search.
+
+    References are clustered with Spark ML's distributed k-means (``n_clusters``
+    defaults to about the square root of their number).  Each query is sent to
+    its ``n_probe`` nearest cluster centres — only the centres are broadcast,
+    and their size is checked — and joined on the cluster id with the
+    references of those clusters.  Candidate distances are then computed
+    exactly in doubles, pairs are deduplicated and a per-query ``row_number``
+    limit keeps the ``k`` best.  A query meets about ``n_probe / n_clusters``
+    of the references instead of all of them.
+    """
     r = refs.where(F.col(ref_vec).isNotNull()).select(
         F.col(ref_key).alias("_rkey"), F.col(ref_vec).alias("_rarr"),
         array_to_vector(F.col(ref_vec)).alias("features"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=num_hash_tables, seed=seed)
-    model = lsh.fit(r)
-    pairs = model.approxSimilarityJoin(q, r, float("inf"), distCol="_lshdist").select(
-        F.col("datasetA._qid").alias("_qid"), F.col("datasetB._rkey").alias("_rkey"),
-        F.col("datasetA._qarr").alias("_qarr"), F.col("datasetB._rarr").alias("_rarr"))
-    exact = pairs.select("_qid", "_rkey", F.aggregate(
+    stats = r.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_rarr")).alias("d")).first()
+    n, d = stats["n"], stats["d"] or 0
+    key_type = refs.schema[ref_key].dataType
+    qid_type = queries.schema[query_id].dataType
+    out_schema = T.StructType([
+        T.StructField(query_id, qid_type), T.StructField("rank", T.IntegerType()),
+        T.StructField(ref_key, key_type), T.StructField("distance", T.DoubleType()),
+    ])
+    if n == 0:
+        return queries.sparkSession.createDataFrame([], out_schema)
+    clusters = max(1, min(n, n_clusters or int(round(math.sqrt(n)))))
+    if clusters * d > max_broadcast_values:
+        raise ReferenceSetTooLarge(f"{clusters} centres of {d} values exceed the broadcast bound")
+    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="_cluster").fit(r)
+    centres = np.array(model.clusterCenters(), dtype=np.float64)
+    assigned = model.transform(r).select("_rkey", "_rarr", "_cluster")
+    shipped = queries.sparkSession.sparkContext.broadcast(centres)
+    probes = max(1, min(int(n_probe), len(centres)))
+    probe_schema = T.StructType([T.StructField("_qid", qid_type), T.StructField("_qarr", T.ArrayType(T.FloatType())),
+                                 T.StructField("_cluster", T.IntegerType())])
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cent = shipped.value
+        for pdf in batches:
+            rows = []
+            for qid, vec in zip(pdf["_qid"], pdf["_qarr"]):
+                diff = cent - np.asarray(vec, dtype=np.float64)
+                dist = np.einsum("ij,ij->i", diff, diff)
+                for c in np.argsort(dist, kind="stable")[:probes]:
+                    rows.append((qid, list(vec), int(c)))
+            yield pd.DataFrame(rows, columns=probe_schema.fieldNames())
+
+    q = queries.where(F.col(query_vec).isNotNull()).select(
+        F.col(query_id).alias("_qid"), F.col(query_vec).cast("array<float>").alias("_qarr"))
+    pairs = q.mapInPandas(probe, probe_schema).join(assigned, "_cluster")
+    sq = F.aggregate(
         F.zip_with("_qarr", "_rarr", lambda a, b: (a.cast("double") - b.cast("double")) *
                    (a.cast("double") - b.cast("double"))),
-        F.lit(0.0), lambda acc, x: acc + x).alias("distance")).dropDuplicates(["_qid", "_rkey"])
+        F.lit(0.0), lambda acc, x: acc + x)
+    exact = pairs.select("_qid", "_rkey", sq.alias("distance")).dropDuplicates(["_qid", "_rkey"])
     w = Window.partitionBy("_qid").orderBy(F.col("distance").asc(), F.col("_rkey").asc())
     ranked = exact.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(k)))
     return ranked.select(F.col("_qid").alias(query_id), "rank", F.col("_rkey").alias(ref_key), "distance")

@@ -71,7 +71,7 @@ def test_decode_rules_on_made_up_messages(spark):
         '{"city": "A", "temperature_c": "1.5", "weather_code": 3.0, "timestamp": "2026-03-01T00:00:00.5+01:00"}',
         '{"city": "B", "temperature_c": NaN, "humidity_pct": 40, "timestamp": "2026-03-01 00:00:00"}',
         '{"city": "C", "temperature_c": "NaN", "timestamp": "yesterday"}',
-        '{bad', '{}', '[1, 2]', '{"country": "FR", "timestamp": null}',
+        '{bad', '{}', '[1, 2]', '{"country": "FR", "timestamp": null}', '{"city": 5, "country": "5"}',
     ]
     df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "seq long, value binary")
     rows = {r["seq"]: r for r in with_reject_reason(decode(df, keep=["seq"])).collect()}
@@ -82,6 +82,7 @@ def test_decode_rules_on_made_up_messages(spark):
     assert rows[2]["temperature_c"] is None and rows[2]["reason"] == "bad_timestamp"
     assert [rows[i]["reason"] for i in (3, 4, 5, 6)] == ["malformed", "missing_city", "malformed", "missing_city"]
     assert rows[0]["valid"] and rows[1]["valid"]
+    assert rows[7]["city"] is None and rows[7]["country"] == "5" and rows[7]["reason"] == "missing_city"
 
 
 def test_stream_runs_equal_the_batch_result(spark, small_dir):

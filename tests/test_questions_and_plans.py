@@ -89,3 +89,34 @@ def test_lookback_filter_reaches_the_scan(spark, data_dir):
     df = R.weather_history(spark, data_dir, as_of="2026-03-31T00:00:00Z")
     plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
     assert "PushedFilters" in plan and "timestamp" in plan
+
+
+def test_describe_tables_and_prompt_laws(spark, small_dir):
+    import json as _json
+
+    from stationflow.plans.tables_jobs import describe_tables
+    described = {r["table_name"]: r for r in describe_tables(spark, small_dir).collect()}
+    assert set(described) == {"current_weather", "weather_history", "weather_alerts"}
+    assert described["weather_history"]["column_names"][0] == "id"
+    assert described["current_weather"]["column_names"][0] == "city"
+    assert described["weather_alerts"]["column_names"] == ["id", "city", "timestamp", "alert_level", "alert_message"]
+    for row in described.values():
+        samples = [_json.loads(s) for s in row["sample_rows"]]
+        assert len(samples) <= 3 and all(list(s) == row["column_names"] for s in samples)
+    ids = [_json.loads(s)["id"] for s in described["weather_history"]["sample_rows"]]
+    assert ids == sorted(ids)
+
+    prompts = {r["question_id"]: r for r in QJ.few_shot_prompts(spark, small_dir).collect()}
+    questions = {r["question_id"]: r["question"] for r in read_table(spark, small_dir, "questions")
+                 .where(F.col("question").isNotNull() & F.col("embedding").isNotNull()).collect()}
+    nearest = {}
+    for r in QJ.nearest_examples(spark, small_dir).orderBy("question_id", "rank").collect():
+        nearest.setdefault(r["question_id"], []).append(r["example_id"])
+    examples = {r["example_id"]: r for r in read_table(spark, small_dir, "examples").collect()}
+    assert prompts.keys() == questions.keys()
+    for qid, row in prompts.items():
+        assert row["prompt"].endswith("Question: " + questions[qid])
+        assert row["example_ids"] == nearest[qid]
+        first, second = (row["prompt"].index("Question: " + examples[e]["question"] + "\nSQLQuery: ")
+                         for e in row["example_ids"])
+        assert first < second and "current_weather(" in row["prompt"]

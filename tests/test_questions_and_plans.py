@@ -120,3 +120,16 @@ def test_describe_tables_and_prompt_laws(spark, small_dir):
         first, second = (row["prompt"].index("Question: " + examples[e]["question"] + "\nSQLQuery: ")
                          for e in row["example_ids"])
         assert first < second and "current_weather(" in row["prompt"]
+
+
+def test_python_encoder_runs_on_executors(spark, small_dir):
+    def encode(texts):
+        # Made-up two-dimensional encoder: text length and vowel count.
+        return [[float(len(t)), float(sum(c in "aeiou" for c in t))] for t in texts]
+
+    out = QJ.embed_texts(spark, small_dir, encoder=QJ.python_encoder(encode, dims=2)).collect()
+    assert out and all(r["embedding"] == [float(len(r["text"] or "")), float(sum(c in "aeiou" for c in (r["text"] or "")))]
+                       for r in out)
+    hashed = QJ.embed_texts(spark, small_dir).collect()
+    norms = [sum(x * x for x in r["embedding"]) for r in hashed if any(r["embedding"])]
+    assert all(abs(n - 1.0) < 1e-5 for n in norms)

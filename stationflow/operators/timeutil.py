@@ -31,6 +31,13 @@ def to_instant(as_of: str | datetime | None) -> datetime:
     return as_of.astimezone(timezone.utc)
 
 
+def end_of_day(instant: datetime) -> datetime:
+    """The UTC midnight that closes the day of ``instant`` (``instant`` itself if it is midnight)."""
+    instant = to_instant(instant)
+    midnight = instant.replace(hour=0, minute=0, second=0, microsecond=0)
+    return midnight if midnight == instant else midnight + timedelta(days=1)
+
+
 def cutoff(as_of: str | datetime | None, hours: int) -> datetime:
     """``as_of`` minus ``hours``."""
     return to_instant(as_of) - timedelta(hours=hours)

@@ -6,8 +6,9 @@ tables on the fly (current: last arrival per city; history: every reading
 with a city; alerts: history rows that are not normal).  Jobs over stored
 tables use the same operators on :class:`stationflow.tables.WeatherStore`.
 
-``as_of`` defaults to the newest reading timestamp in the folder, so that the
-look-back windows are those of the data rather than of the wall clock.
+``as_of`` defaults to the end of the day (UTC midnight) of the newest reading
+in the folder, so that reports describe the data's last day rather than the
+wall clock's.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from stationflow.operators import reports as R
 from stationflow.operators.current import current_rows
 from stationflow.operators.enrich import enrich
 from stationflow.operators.ranking import rank_all
+from stationflow.operators.timeutil import end_of_day
 from stationflow.schemas import ALERT_COLUMNS, HISTORY_COLUMNS
 from stationflow.sources.catalog import newest_timestamp, read_table
 
@@ -48,7 +50,11 @@ def alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_as_of(spark: SparkSession, data_dir: str, as_of=None):
-    return as_of if as_of is not None else newest_timestamp(readings(spark, data_dir))
+    """``as_of`` if given, else the end of the day (UTC) of the newest reading."""
+    if as_of is not None:
+        return as_of
+    newest = newest_timestamp(readings(spark, data_dir))
+    return None if newest is None else end_of_day(newest)
 
 
 # --- current-table reports ---------------------------------------------------

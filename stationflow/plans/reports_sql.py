@@ -75,7 +75,9 @@ alerts AS (SELECT * FROM history WHERE alert_level <> 'normal'),
 cur AS (
   SELECT * FROM history QUALIFY row_number() OVER (PARTITION BY city ORDER BY id DESC) = 1
 ),
-as_of AS (SELECT max(timezone('UTC', "timestamp")) AS v FROM readings)
+newest AS (SELECT max(timezone('UTC', "timestamp")) AS m FROM readings),
+as_of AS (SELECT CASE WHEN date_trunc('day', m) = m THEN m ELSE date_trunc('day', m) + INTERVAL 1 DAY END AS v
+          FROM newest)
 """
 
 CURRENT_COLS = ("city, country, latitude, longitude, \"timestamp\", temperature_c, temperature_f, humidity_pct, "

@@ -13,8 +13,23 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` of the folder ``data_dir``, spread over the cluster if it scans narrow."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when its scan has fewer partitions.
+
+    A file with a single row group scans in one task, which would leave every
+    later per-row step (JSON decoding, enrichment) on one core.  Large inputs
+    already have at least as many partitions as the cluster has cores and are
+    returned unchanged, without a shuffle.  Column pruning and filters still
+    reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def newest_timestamp(df: DataFrame, column: str = "timestamp") -> datetime | None:

@@ -99,6 +99,12 @@ def available_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.available_cities(current_table(spark, data_dir))
 
 
+def conditions_report(spark: SparkSession, data_dir: str, use_fahrenheit: bool = False,
+                      cities: Iterable[str] | None = None) -> DataFrame:
+    """The dashboard's conditions table: current rows under display labels, metric or imperial."""
+    return R.conditions_report(R.filter_cities(current_table(spark, data_dir), cities), use_fahrenheit)
+
+
 def temperature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.temperature_ranking(current_table(spark, data_dir))
 

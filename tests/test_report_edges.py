@@ -64,3 +64,21 @@ def test_aggregates_on_empty_and_nan_tables(spark):
     nan_rows = [(1, "A", None, NAN, 1.0, 0.0, 3.0, 0), (2, "B", None, 10.0, 1.0, 0.0, NAN, 0)]
     stats = R.global_stats(current_rows(_readings(spark, nan_rows))).first()
     assert math.isnan(stats["temp_moyenne"]) and math.isnan(stats["temp_max"]) and math.isnan(stats["vent_moyen"])
+
+
+def test_conditions_labels_follow_the_unit_switch(spark):
+    rows = [(1, "A", datetime(2026, 3, 30, 12), 20.0, 50.0, 0.0, 10.0, 0)]
+    cur = current_rows(_readings(spark, rows))
+    metric = R.conditions_report(cur)
+    imperial = R.conditions_report(cur, use_fahrenheit=True)
+    assert metric.columns == ["City", "Country", "Temperature (°C)", "Feels Like (°C)", "Humidity (%)",
+                              "Wind (km/h)", "Gusts (km/h)", "Precipitation (mm)", "Pressure (hPa)",
+                              "Conditions", "Alert"]
+    assert imperial.columns == ["City", "Country", "Temperature (°F)", "Feels Like (°F)", "Humidity (%)",
+                                "Wind (mph)", "Gusts (mph)", "Precipitation (mm)", "Pressure (hPa)",
+                                "Conditions", "Alert"]
+    row = imperial.first()
+    assert row["Temperature (°F)"] == 68.0 and row["Wind (mph)"] == 6.2
+    # Columns the input lacks are skipped rather than failing.
+    assert R.conditions_report(cur.drop("country", "wind_gusts_mph"), True).columns[:2] == [
+        "City", "Temperature (°F)"]

@@ -5,18 +5,14 @@ is older by timestamp or carries NULL measures.  A city is its exact text:
 case, blanks and Unicode form all count.  Rows with a NULL city are never
 current.
 
-Plan shape: a hash aggregate of ``max(order)`` per city (partial aggregation
-on the map side, so a city holding a third of all rows costs one row per task
-in the shuffle), then a semi join that picks the full rows by ``(city,
-order)``.  Adaptive execution broadcasts the per-city maxima when they are
-small and falls back to a sort-merge join keyed on the unique order column
-otherwise, which spreads even the hottest city evenly.  Enrichment then runs
-on one row per city only.
+Plan shape: rows are numbered per city from the newest, and Spark keeps only the
+first of each city in every task before it shuffles them.  A city that holds a
+third of all rows costs one row per task, and enrichment runs on one row per city.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.enrich import enrich
@@ -24,10 +20,10 @@ from stationflow.schemas import CURRENT_COLUMNS
 
 
 def latest_per_city(df: DataFrame, order_col: str = "id") -> DataFrame:
-    """Rows of ``df`` that are the largest ``order_col`` of their non-NULL city."""
-    keyed = df.where(F.col("city").isNotNull())
-    latest = keyed.groupBy("city").agg(F.max(order_col).alias(order_col))
-    return keyed.join(latest, ["city", order_col], "left_semi")
+    """The row of ``df`` with the largest ``order_col`` of each non-NULL city."""
+    newest_first = Window.partitionBy("city").orderBy(F.col(order_col).desc())
+    return (df.where(F.col("city").isNotNull()).withColumn("_newest", F.row_number().over(newest_first))
+            .where("_newest = 1").drop("_newest"))
 
 
 def current_rows(readings: DataFrame, order_col: str = "id") -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.storage import work_root
+
 
 def desc_db(col: str | Column) -> Column:
     """Descending with NULL first (NULL is the largest value)."""
@@ -42,19 +44,19 @@ def top_k(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Attach a 1-based global rank to every row without a single-task window.
 
-    Rows are range-partitioned by ``order``; each range is numbered locally, and
-    the rows of all earlier ranges are added as an offset.  The offsets table has
-    one row per range, so its size is bounded by the partition count.
+    Rows are range-partitioned by ``order`` and numbered within each range.  That result is
+    written to shared storage once, because range bounds are sampled and differ between runs;
+    both the rows and the number of rows before each range are then read from it.
     ``order`` must be a total order (end it with a unique key).
     """
     ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select("_range", "_offset")
+    path = work_root(df.sparkSession, "ranked")
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_local", "_offset"))

@@ -38,6 +38,8 @@ def select_cities(df: DataFrame, cities: CitySelection) -> DataFrame:
         return df
     if isinstance(cities, DataFrame):
         chosen = cities.select("city").where(F.col("city").isNotNull())
+        if chosen.isEmpty():
+            return df
         return df.join(chosen, "city", "left_semi")
     names = sorted({c for c in cities if c is not None})
     if not names:
@@ -67,18 +69,18 @@ def filter_cities(current: DataFrame, cities: CitySelection = None) -> DataFrame
 CONDITIONS_LABELS = [
     ("city", "City", "City"),
     ("country", "Country", "Country"),
-    ("temperature_c", "Temperature (°C)", None),
-    ("temperature_f", None, "Temperature (°F)"),
+    ("weather_description", "Condition", "Condition"),
+    ("temperature_c", "Temp (°C)", None),
+    ("temperature_f", None, "Temp (°F)"),
     ("apparent_temperature_c", "Feels Like (°C)", None),
     ("apparent_temperature_f", None, "Feels Like (°F)"),
-    ("humidity_pct", "Humidity (%)", "Humidity (%)"),
     ("wind_speed_kmh", "Wind (km/h)", None),
     ("wind_speed_mph", None, "Wind (mph)"),
     ("wind_gusts_kmh", "Gusts (km/h)", None),
     ("wind_gusts_mph", None, "Gusts (mph)"),
-    ("precipitation_mm", "Precipitation (mm)", "Precipitation (mm)"),
+    ("humidity_pct", "Humidity (%)", "Humidity (%)"),
+    ("precipitation_mm", "Precip (mm)", "Precip (mm)"),
     ("pressure_hpa", "Pressure (hPa)", "Pressure (hPa)"),
-    ("weather_description", "Conditions", "Conditions"),
     ("alert_level", "Alert", "Alert"),
 ]
 
@@ -108,7 +110,9 @@ def city_comparison(current: DataFrame, use_fahrenheit: bool = False,
 
 def compare_cities(current: DataFrame, cities: CitySelection) -> DataFrame:
     """Celsius and Fahrenheit temperature of the listed cities that have a current row."""
-    if cities is None or (not isinstance(cities, DataFrame) and not list(cities)):
+    if cities is not None and not isinstance(cities, DataFrame):
+        cities = [c for c in cities if c is not None]
+    if cities is None or isinstance(cities, list) and not cities or isinstance(cities, DataFrame) and cities.isEmpty():
         return current.select("city", "temperature_c", "temperature_f").limit(0)
     return select_cities(current, cities).select("city", "temperature_c", "temperature_f")
 

@@ -55,20 +55,32 @@ def nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "questi
             max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
     """For every query with a vector, the ``k`` references of smallest squared distance.
 
-    Ties go to the smaller reference key.  Returns ``query_id, rank, ref_key,
-    distance``; a query gets fewer than ``k`` rows only when there are fewer
-    references.
+    References are shipped to the tasks in blocks of about ``max_broadcast_values`` values; with
+    several blocks, the best ``k`` of each are merged.  Ties go to the smaller reference key.
+    Returns ``query_id, rank, ref_key, distance``; a query gets fewer than ``k`` rows only when
+    there are fewer references.
     """
-    keys, matrix = _reference_matrix(refs, ref_key, ref_vec, max_broadcast_values)
-    spark = queries.sparkSession
-    shipped = spark.sparkContext.broadcast((keys, matrix))
-    key_type = refs.schema[ref_key].dataType
-    qid_type = queries.schema[query_id].dataType
+    values = refs.agg(F.sum(F.size(ref_vec).cast("long"))).first()[0] or 0
+    blocks = 1 + values // max_broadcast_values
+    best = None
+    for block in range(blocks):
+        part = refs if blocks == 1 else refs.where(F.pmod(F.xxhash64(ref_key), F.lit(blocks)) == block)
+        found = _nearest_of_block(queries, part, int(k), query_id, query_vec, ref_key, ref_vec)
+        best = found if best is None else best.unionByName(found)
+    if blocks == 1:
+        return best
+    order = Window.partitionBy(query_id).orderBy("distance", ref_key)
+    return best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+
+def _nearest_of_block(queries: DataFrame, refs: DataFrame, k: int, query_id: str, query_vec: str, ref_key: str,
+                      ref_vec: str) -> DataFrame:
+    keys, matrix = _reference_matrix(refs, ref_key, ref_vec, 2 * MAX_BROADCAST_VALUES)
+    shipped = queries.sparkSession.sparkContext.broadcast((keys, matrix))
     out_schema = T.StructType([
-        T.StructField(query_id, qid_type), T.StructField("rank", T.IntegerType()),
-        T.StructField(ref_key, key_type), T.StructField("distance", T.DoubleType()),
+        T.StructField(query_id, queries.schema[query_id].dataType), T.StructField("rank", T.IntegerType()),
+        T.StructField(ref_key, refs.schema[ref_key].dataType), T.StructField("distance", T.DoubleType()),
     ])
-    kk = int(k)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ref_keys, ref_m = shipped.value
@@ -83,13 +95,12 @@ def nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "questi
                 for lo in range(0, len(ref_keys), _CHUNK_ROWS):
                     diff = ref_m[lo:lo + _CHUNK_ROWS] - q
                     dist[lo:lo + _CHUNK_ROWS] = np.einsum("ij,ij->i", diff, diff)
-                best = np.lexsort((order_keys, dist))[:kk]
+                best = np.lexsort((order_keys, dist))[:k]
                 for rank, idx in enumerate(best, start=1):
                     rows.append((qid, rank, ref_keys[idx], float(dist[idx])))
             yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
-    with_vec = queries.where(F.col(query_vec).isNotNull()).select(query_id, query_vec)
-    return with_vec.mapInPandas(score, out_schema)
+    return queries.where(F.col(query_vec).isNotNull()).select(query_id, query_vec).mapInPandas(score, out_schema)
 
 
 def approx_nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "question_id",

@@ -9,7 +9,8 @@ from stationflow.sources import polls as P
 from stationflow.sources import topic as topic_io
 from stationflow.sources.catalog import read_table
 from stationflow.sources.messages import encode
-from stationflow.tables import WeatherStore, work_root
+from stationflow.storage import work_root
+from stationflow.tables import WeatherStore
 
 # Open-Meteo's public forecast endpoint, which serves the "current" variables.
 DEFAULT_API_URL = "https://api.open-meteo.com/v1/forecast"
@@ -48,7 +49,7 @@ def poll_to_topic(spark: SparkSession, data_dir: str, topic: str | topic_io.Kafk
     store.create_tables()
     store.write_quarantine(P.unusable_polls(classified), 0)
     readings = P.flatten_polls(classified, read_table(spark, data_dir, "stations"))
-    messages = encode(readings, spark.conf.get("spark.sql.session.timeZone"), keep=["poll_id", "pos"])
+    messages = encode(readings, keep=["poll_id", "pos"])
     # Arrival order within the topic: poll id, then position in the request.
     seq = F.col("poll_id") * F.lit(1 << 20) + F.col("pos")
     staged = messages.withColumn("seq", seq)

@@ -122,11 +122,10 @@ WHERE city = (SELECT city FROM stations ORDER BY station_ord LIMIT 1)""")
 AVAILABLE_CITIES_SQL = _with("""
 SELECT CAST(row_number() OVER (ORDER BY city) AS INTEGER) AS position, city FROM cur ORDER BY position""")
 CONDITIONS_REPORT_SQL = _with("""
-SELECT city AS "City", country AS "Country", temperature_c AS "Temperature (°C)",
-       apparent_temperature_c AS "Feels Like (°C)", humidity_pct AS "Humidity (%)",
-       wind_speed_kmh AS "Wind (km/h)", wind_gusts_kmh AS "Gusts (km/h)",
-       precipitation_mm AS "Precipitation (mm)", pressure_hpa AS "Pressure (hPa)",
-       weather_description AS "Conditions", alert_level AS "Alert"
+SELECT city AS "City", country AS "Country", weather_description AS "Condition", temperature_c AS "Temp (°C)",
+       apparent_temperature_c AS "Feels Like (°C)", wind_speed_kmh AS "Wind (km/h)", wind_gusts_kmh AS "Gusts (km/h)",
+       humidity_pct AS "Humidity (%)", precipitation_mm AS "Precip (mm)", pressure_hpa AS "Pressure (hPa)",
+       alert_level AS "Alert"
 FROM cur ORDER BY city""")
 TEMPERATURE_RANKING_SQL = _with("""
 SELECT CAST(row_number() OVER (ORDER BY temperature_c ASC NULLS LAST, city) AS INTEGER) AS rank,

@@ -63,13 +63,19 @@ def api_requests(stations: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> D
     return grouped.select(
         "chunk",
         F.transform("s", lambda x: x["station_id"]).alias("station_ids"),
-        F.array_join(F.transform("s", lambda x: x["latitude"].cast("string")), ",").alias("latitude"),
-        F.array_join(F.transform("s", lambda x: x["longitude"].cast("string")), ",").alias("longitude"),
+        F.array_join(F.transform("s", lambda x: _coordinate(x["latitude"])), ",").alias("latitude"),
+        F.array_join(F.transform("s", lambda x: _coordinate(x["longitude"])), ",").alias("longitude"),
         F.lit(",".join(API_VARIABLES)).alias("current"),
         F.lit("auto").alias("timezone"),
     )
 
 
+def _coordinate(degrees: Column) -> Column:
+    """The shortest decimal text of a coordinate, without an exponent near zero."""
+    plain = F.regexp_replace(degrees.cast("decimal(38,20)").cast("string"), "0+$", "")
+    return F.when((F.abs(degrees) < 1e-3) & (degrees != 0), plain).otherwise(degrees.cast("string"))
+
+
 Fetcher = Callable[[str, dict[str, str], float], tuple[int | None, str | None, str | None]]
 
 
@@ -89,9 +95,11 @@ def http_fetch(url: str, params: dict[str, str], timeout: float) -> tuple[int |
 
 
 def fetch_responses(requests: DataFrame, base_url: str, fetcher: Fetcher = http_fetch,
-                    timeout: float = REQUEST_TIMEOUT_S) -> DataFrame:
+                    timeout: float = REQUEST_TIMEOUT_S, tasks: int | None = None) -> DataFrame:
     """Fetch every request row on the executors and land status, body, fetch time and error.
 
+    ``tasks`` requests run at a time (default: one per core).
+
     A failed request loses that chunk only.  Outside calls repeat if a task is
     retried, so write the result out before using it more than once.
     """
@@ -110,7 +118,8 @@ def fetch_responses(requests: DataFrame, base_url: str, fetcher: Fetcher = http_
                             "http_status": status, "body": body, "error": error})
             yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
 
-    return requests.mapInPandas(run, FETCH_SCHEMA)
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, "chunk").mapInPandas(run, FETCH_SCHEMA)
 
 
 def _reason(status: Column, error: Column, parsed: Column, wanted: Column) -> Column:

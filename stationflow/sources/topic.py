@@ -111,12 +111,13 @@ def publish(messages: DataFrame, topic: str | KafkaTopic, partitions: int = 16)
     out.write.mode("append").parquet(topic)
 
 
-def land_dump(messages: DataFrame, folder: str, files: int = 8) -> str:
-    """Write a dump of messages into an offline topic folder as ``files`` files in seq order.
+def land_dump(messages: DataFrame, folder: str, file_rows: int = 1_000_000, min_files: int = 4) -> str:
+    """Write a dump of messages into an offline topic folder, in files of about ``file_rows`` messages.
 
     Each file holds one contiguous range of ``seq``, so a stream that reads one
     file per trigger replays the dump in arrival order, batch by batch.
     """
+    files = max(min_files, -(-messages.count() // file_rows))
     (messages.select(*MESSAGES_SCHEMA.fieldNames())
      .repartitionByRange(files, "seq").sortWithinPartitions("seq")
      .write.mode("append").parquet(folder))

@@ -21,7 +21,7 @@ from stationflow.operators.enrich import enrich
 from stationflow.operators.timeutil import RETENTION_HOURS
 from stationflow.schemas import DERIVED_COLUMNS, RAW_COLUMNS
 from stationflow.sources.messages import decode, decoded_columns, with_reject_reason
-from stationflow.tables import WeatherStore
+from stationflow.tables import WeatherStore, retained
 
 
 def enriched_messages(messages: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class FanoutWriter:
                 F.col("seq").alias("source_id"), F.col("value").cast("string").alias("raw"), "reason")
             self.store.write_quarantine(rejects, batch_id)
             valid = decoded_columns(split.where(F.col("valid"))).drop("value", "reason", "valid")
-            enriched = enrich(valid).withColumn("id", F.col("seq"))
+            enriched = retained(enrich(valid).withColumn("id", F.col("seq")), self.as_of, self.retention_hours)
             self.store.append_history(enriched, batch_id)
             if self.fail_after_history_in_batch == batch_id:
                 self.fail_after_history_in_batch = None

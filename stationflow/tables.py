@@ -26,7 +26,6 @@ filesystem the cluster shares.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,20 +74,9 @@ _QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def work_root(spark: SparkSession, name: str = "stationflow") -> str:
-    """A fresh folder for one run's tables, under the cluster's checkpoint folder.
-
-    The checkpoint folder is read from the session (``spark.checkpoint.dir`` or
-    the context's checkpoint directory); when neither is set, the SQL
-    warehouse folder is used instead.  Each call gets its own subfolder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def retained(rows: DataFrame, as_of, hours: int = RETENTION_HOURS) -> DataFrame:
+    """Log rows that retention at ``as_of`` keeps: not older than ``hours``, or without a time."""
+    return rows.where(F.col("timestamp").isNull() | (F.col("timestamp") >= ts_lit(cutoff_of(as_of, hours))))
 
 
 class WeatherStore:
@@ -203,7 +191,12 @@ class WeatherStore:
     def _with_log_partitions(df: DataFrame, batch_id: int) -> DataFrame:
         return df.withColumns({"event_date": F.to_date("timestamp"), "batch_id": F.lit(int(batch_id)).cast("long")})
 
-    def _write_log(self, df: DataFrame, table: str, batch_id: int, spread: bool) -> None:
+    def _write_log(self, df: DataFrame, table: str, batch_id: int | None, spread: bool) -> None:
+        if batch_id is None:
+            # A new batch takes only rows whose id no earlier batch has stored.
+            stored = self.spark.read.schema("id long, batch_id long").parquet(self.path(table))
+            batch_id = 1 + (stored.agg(F.max("batch_id")).first()[0] or 0)
+            df = df.join(stored.select("id"), "id", "left_anti").select(*df.columns)
         out = self._with_log_partitions(df, batch_id)
         if spread:
             # Balanced tasks that each cover few days, so files stay few and large;
@@ -213,12 +206,16 @@ class WeatherStore:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "batch_id").parquet(self.path(table)))
 
-    def append_history(self, enriched: DataFrame, batch_id: int, spread: bool = False) -> None:
-        """Append enriched rows with a non-NULL city; ``id`` must already be set."""
+    def append_history(self, enriched: DataFrame, batch_id: int | None, spread: bool = False) -> None:
+        """Append enriched rows with a non-NULL city; ``id`` must already be set.
+
+        A given ``batch_id`` replaces what that batch wrote before, as a replayed micro-batch
+        must.  Without one, rows with an id that is already stored are skipped.
+        """
         rows = enriched.where(F.col("city").isNotNull()).select(*HISTORY_COLUMNS)
         self._write_log(rows, HISTORY, batch_id, spread)
 
-    def append_alerts(self, enriched: DataFrame, batch_id: int, spread: bool = False) -> None:
+    def append_alerts(self, enriched: DataFrame, batch_id: int | None, spread: bool = False) -> None:
         """Append rows that are not normal and carry a message."""
         rows = enriched.where(
             F.col("city").isNotNull()
@@ -227,12 +224,14 @@ class WeatherStore:
         ).select(*ALERT_COLUMNS)
         self._write_log(rows, ALERTS, batch_id, spread)
 
-    def upsert_current(self, batch_current: DataFrame, batch_id: int) -> None:
+    def upsert_current(self, batch_current: DataFrame, batch_id: int | None) -> None:
         """Write snapshot ``batch_id`` = last committed snapshot before it + the batch, then commit.
 
         ``batch_current`` carries the 19 current columns and ``seq``
         (see :func:`stationflow.operators.current.keyed_current_rows`).
         """
+        if batch_id is None:
+            batch_id = 1 + max(self._committed(), default=0)
         previous_version = self._version_before(batch_id)
         previous = None if previous_version is None else self.current(previous_version, with_seq=True)
         merged = upsert_current(previous, batch_current).withColumn("version", F.lit(int(batch_id)).cast("long"))

@@ -64,9 +64,9 @@ def test_answer_chain_runs_with_baseline_models(spark, small_dir):
 
 
 def test_refuses_statements_that_are_not_queries(spark):
-    assert Q.is_query(spark, "SELECT 1") is None
-    assert Q.is_query(spark, "DROP TABLE current_weather") is not None
-    assert Q.is_query(spark, "SELECT 1; SELECT 2") is not None
+    assert Q.refusal(spark, "SELECT 1") is None
+    assert Q.refusal(spark, "DROP TABLE current_weather") is not None
+    assert Q.refusal(spark, "SELECT 1; SELECT 2") is not None
 
 
 def _plan(df):

@@ -71,14 +71,12 @@ def test_conditions_labels_follow_the_unit_switch(spark):
     cur = current_rows(_readings(spark, rows))
     metric = R.conditions_report(cur)
     imperial = R.conditions_report(cur, use_fahrenheit=True)
-    assert metric.columns == ["City", "Country", "Temperature (°C)", "Feels Like (°C)", "Humidity (%)",
-                              "Wind (km/h)", "Gusts (km/h)", "Precipitation (mm)", "Pressure (hPa)",
-                              "Conditions", "Alert"]
-    assert imperial.columns == ["City", "Country", "Temperature (°F)", "Feels Like (°F)", "Humidity (%)",
-                                "Wind (mph)", "Gusts (mph)", "Precipitation (mm)", "Pressure (hPa)",
-                                "Conditions", "Alert"]
+    assert metric.columns == ["City", "Country", "Condition", "Temp (°C)", "Feels Like (°C)", "Wind (km/h)",
+                              "Gusts (km/h)", "Humidity (%)", "Precip (mm)", "Pressure (hPa)", "Alert"]
+    assert imperial.columns == ["City", "Country", "Condition", "Temp (°F)", "Feels Like (°F)", "Wind (mph)",
+                                "Gusts (mph)", "Humidity (%)", "Precip (mm)", "Pressure (hPa)", "Alert"]
     row = imperial.first()
-    assert row["Temperature (°F)"] == 68.0 and row["Wind (mph)"] == 6.2
+    assert row["Temp (°F)"] == 68.0 and row["Wind (mph)"] == 6.2
     # Columns the input lacks are skipped rather than failing.
     assert R.conditions_report(cur.drop("country", "wind_gusts_mph"), True).columns[:2] == [
-        "City", "Temperature (°F)"]
+        "City", "Condition"]

@@ -11,7 +11,8 @@ from stationflow.plans import message_jobs as M
 from stationflow.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
 from stationflow.sources.catalog import newest_timestamp, read_table
 from stationflow.sources.messages import decode, decoded_columns, encode, with_reject_reason
-from stationflow.tables import WeatherStore, work_root
+from stationflow.storage import work_root
+from stationflow.tables import WeatherStore
 
 
 def _same(a, b):
@@ -56,7 +57,7 @@ def test_append_twice_and_retention_are_idempotent(spark, small_dir):
 
 def test_encode_then_decode_gives_back_the_readings(spark, data_dir):
     readings = read_table(spark, data_dir, "readings")
-    messages = encode(readings, "UTC", keep=["id"]).withColumnRenamed("id", "seq")
+    messages = encode(readings, keep=["id"]).withColumnRenamed("id", "seq")
     back = decoded_columns(decode(messages, keep=["seq"])).withColumnRenamed("seq", "id")
     cols = ["id"] + RAW_COLUMNS
     # NaN compares equal to NaN in Spark's set operations.

@@ -44,7 +44,8 @@ def mixed(docs: DataFrame, max_repeats: float | None = 4.0, entropy: float | Non
                   F.col("source").eqNullSafe(F.col("_source")))
             .groupBy("_source", "repeats").agg(F.max(F.when(F.col("until") <= part + 0.5, F.col("slot"))).alias("last_slot")))
     blocks = F.lit(max(1, round((sources.agg(F.sum(F.col("words") * F.col("repeats"))).first()[0] or 0) / block_words)))
-    plans = cuts.select("_source", F.struct("repeats", "last_slot").alias("_plan"))
+    # As a stored table its size is known, so that a small one is broadcast and documents stay where they are.
+    plans = store(cuts.select("_source", F.struct("repeats", "last_slot").alias("_plan")), "mixing-plan")
     full = F.floor("_plan.repeats").cast("int")
     times = F.when((count_words("text") == 0) | F.col("_plan").isNull(), 1).otherwise(
         full + F.coalesce(slot <= F.col("_plan.last_slot"), F.lit(False)).cast("int"))

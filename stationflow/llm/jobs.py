@@ -42,11 +42,11 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str, good_from: float = 0.3) -> DataFrame:
     """Every document's chance of being good, learned from the labels of four fifths of the documents."""
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
-    model = fit(docs.where("NOT held_out").join(labels, "doc_id").select("text", "label"))
-    return (docs.select("doc_id", "held_out", quality_score(model, docs).alias("score"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = fit(docs, labels)
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_score(model, docs).alias("score"))
             .withColumn("predicted", (F.col("score") >= good_from).cast("int")))
 
 

@@ -56,14 +56,16 @@ def buckets(text: str | None) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
-def fit(examples: DataFrame, max_examples: int = 4000) -> QualityModel:
-    """A model of ``examples(text, label)`` with label 1 for good texts and 0 for bad ones.
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> QualityModel:
+    """A model of ``docs(doc_id, text)`` from ``labels(doc_id, label)``: 1 for good texts, 0 for bad ones.
 
-    At most ``max_examples`` rows are used, chosen by a hash of their text; vectors of that many
-    whole texts fit in the memory of one machine.  Without examples every score is 0.5.
+    At most ``max_examples`` labels are used, chosen by a hash of their doc_id.  That many are small
+    enough to be sent to the documents, and the features of their whole texts fit in the memory of
+    one machine.  NULL labels are skipped.  Without examples every score is 0.5.
     """
-    chosen = examples.where("label IS NOT NULL").orderBy(F.xxhash64("text"), "label").limit(max_examples)
-    rows = chosen.mapInPandas(_examples, "label int, bucket binary, share binary").toArrow()
+    chosen = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").mapInPandas(_examples, "label int, bucket binary, share binary").toArrow()
     texts = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32))
              for b, s in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist())]
     return train(texts, rows.column(0).to_numpy())

@@ -39,7 +39,7 @@ def test_odd_and_no_rows(spark, rows):
     assert leaks(docs, benchmark).count() == 0
     assert mixed(docs).select("doc_id", "text").distinct().count() == docs.select("doc_id", "text").distinct().count()
     assert set(good_documents(docs).columns) == set(without_repeats(docs).columns) == set(docs.columns)
-    model = fit(docs.select("text", F.lit(None).cast("int").alias("label")))
+    model = fit(docs, docs.select("doc_id", F.lit(None).cast("int").alias("label")))
     assert all(r[0] == 0.5 for r in docs.select(quality_score(model, docs)).collect())
 
 
@@ -115,7 +115,8 @@ def test_changed_benchmark_items_are_found(spark):
 
 def test_classifier_learns_and_generalises(spark):
     rows = [(_words(i, 50) + (" ###" * 10 if i % 2 else ""), 1 - i % 2) for i in range(300)]
-    model = fit(spark.createDataFrame(rows[:200], "text string, label int"))
+    known = spark.createDataFrame([(i, *row) for i, row in enumerate(rows[:200])], "doc_id long, text string, label int")
+    model = fit(known, known.select("doc_id", "label"))
     assert all((model.score(text) > 0.5) == (label == 1) for text, label in rows[200:])
 
 

@@ -56,3 +56,8 @@ def within_lookback(ts: Column, as_of, hours: int) -> Column:
 def retained(ts: Column, as_of, hours: int = RETENTION_HOURS) -> Column:
     """Rows kept by retention: NULL timestamps, and ``ts >= as_of - hours``."""
     return ts.isNull() | (ts >= ts_lit(cutoff(as_of, hours)))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -138,20 +138,24 @@ def classify_polls(polls: DataFrame) -> DataFrame:
                                                F.size("station_ids")))
 
 
+def requested_measures(classified: DataFrame) -> DataFrame:
+    """One row per poll and requested position, with the poll's ``reason`` and the measures of its response."""
+    rows = classified.select("poll_id", "fetched_at", "reason", "_resp",
+                             F.posexplode("station_ids").alias("pos", "station_id"))
+    element = F.try_element_at(F.col("_resp"), (F.col("pos") + F.lit(1)).cast("int"))["current"]
+    measures = {API_TO_READING[v]: element[v] for v in API_VARIABLES}
+    return rows.select("poll_id", F.col("pos").cast("int").alias("pos"), "station_id",
+                       F.col("fetched_at").alias("timestamp"), "reason",
+                       *[m.alias(name) for name, m in measures.items()])
+
+
 def flatten_polls(classified: DataFrame, stations: DataFrame) -> DataFrame:
     """One reading per usable poll and requested position, paired with the catalog station.
 
     Name, country and coordinates come from the catalog (NULL when the id is
     not in it); the fetch time is the timestamp of every row of the poll.
     """
-    usable = classified.where(F.col("reason").isNull())
-    rows = usable.select("poll_id", "fetched_at", "_resp",
-                         F.posexplode("station_ids").alias("pos", "station_id"))
-    element = F.try_element_at(F.col("_resp"), (F.col("pos") + F.lit(1)).cast("int"))["current"]
-    measures = {API_TO_READING[v]: element[v] for v in API_VARIABLES}
-    flat = rows.select("poll_id", F.col("pos").cast("int").alias("pos"), "station_id",
-                       F.col("fetched_at").alias("timestamp"),
-                       *[m.alias(name) for name, m in measures.items()])
+    flat = requested_measures(classified.where(F.col("reason").isNull()))
     catalog = stations.select("station_id", "city", "country", "latitude", "longitude")
     joined = flat.join(catalog, "station_id", "left")
     return joined.select("poll_id", "pos", "station_id", "city", "country", "latitude", "longitude", "timestamp",

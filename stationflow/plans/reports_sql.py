@@ -237,3 +237,9 @@ SELECT CAST(r // 19 AS BIGINT) AS chunk, list(station_id ORDER BY r) AS station_
        'temperature_2m,relative_humidity_2m,apparent_temperature,precipitation,wind_speed_10m,wind_gusts_10m,weather_code,surface_pressure' AS current,
        'auto' AS timezone
 FROM s GROUP BY 1"""
+
+TOPIC_ROUND_TRIP_SQL = f"""
+SELECT nullif(city, '') AS message_key,
+       CASE WHEN city <> '' THEN row_number() OVER (PARTITION BY city ORDER BY id) - 1 END AS position,
+       {RAW_COLS.replace('"timestamp"', "timezone('UTC', " + '"timestamp"' + ")")}
+FROM readings"""

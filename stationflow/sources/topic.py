@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.schemas import MESSAGES_SCHEMA
@@ -83,17 +83,15 @@ def read_batch(spark: SparkSession, topic: str | KafkaTopic) -> DataFrame:
 def publish(messages: DataFrame, topic: str | KafkaTopic, partitions: int = 16) -> None:
     """Send keyed messages (``key``, ``value`` and an ordering ``seq``) to the topic.
 
-    Messages of one key go to one topic partition (hash of the key), and
-    ``seq`` travels with them (a Kafka header, or a column offline) so that a
-    consumer can restore each city's order exactly.  Rows are range-partitioned
-    by (topic partition, seq): tasks stay balanced even when one city sends a
-    third of all messages, and each task writes its rows in order.
+    Messages of one key go to one topic partition (hash of the key), in order of ``seq``.  A live
+    partition keeps the order in which it is written, so one task writes it from start to end.
+    Offline, ``seq`` is the offset, and a partition can be written by many tasks: rows are
+    range-partitioned by (topic partition, seq), which stays balanced even when one city sends a
+    third of all messages.
     """
-    part = F.pmod(F.hash(F.col("key")), F.lit(partitions))
-    ordered = (messages.withColumn("kafka_partition", part)
-               .repartitionByRange("kafka_partition", "seq")
-               .sortWithinPartitions("kafka_partition", "seq"))
+    placed = messages.withColumn("kafka_partition", F.pmod(F.hash(F.col("key")), F.lit(partitions)))
     if isinstance(topic, KafkaTopic):
+        ordered = placed.repartition(partitions, "kafka_partition").sortWithinPartitions("kafka_partition", "seq")
         out = ordered.select(
             "key", "value", F.col("kafka_partition").alias("partition"),
             F.array(F.struct(F.lit("seq").alias("key"),
@@ -104,6 +102,8 @@ def publish(messages: DataFrame, topic: str | KafkaTopic, partitions: int = 16)
             writer = writer.option(k, v)
         writer.save()
         return
+    ordered = (placed.repartitionByRange("kafka_partition", "seq")
+               .sortWithinPartitions("kafka_partition", "seq"))
     out = ordered.select(
         F.col("seq").cast("long"), F.col("kafka_partition").cast("int"),
         F.col("seq").cast("long").alias("kafka_offset"), F.current_timestamp().alias("broker_ts"),
@@ -122,3 +122,18 @@ def land_dump(messages: DataFrame, folder: str, file_rows: int = 1_000_000, min_
      .repartitionByRange(files, "seq").sortWithinPartitions("seq")
      .write.mode("append").parquet(folder))
     return folder
+
+
+def with_position(messages: DataFrame, block: int = 100_000) -> DataFrame:
+    """``messages`` with ``position``, the place of each message among those with its key, from 0.
+
+    It follows the offsets and is NULL without a key.  Messages are numbered within blocks of
+    offsets, whose sizes then add up, so no task has to hold all messages of one key.
+    """
+    blocks = messages.withColumn("_block", F.floor(F.col("kafka_offset") / block))
+    earlier = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (blocks.where("key IS NOT NULL").groupBy("key", "_block").agg(F.count("*").alias("_n"))
+              .select("key", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy("key", "_block").orderBy("kafka_offset")
+    return (blocks.withColumn("_place", F.row_number().over(inside) - 1).join(before, ["key", "_block"], "left")
+            .withColumn("position", F.col("_before") + F.col("_place")).drop("_block", "_place", "_before"))

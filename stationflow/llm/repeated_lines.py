@@ -1,9 +1,11 @@
 """Deleting passages that an earlier document, or the same one, already has.
 
-A window is a run of lines that just reaches the wanted number of words.  Its smallest line hash
-is its fingerprint, so equal passages always select equal fingerprints.  Only windows whose
-fingerprint occurs at two places are looked at as a whole.  Overlapping windows found elsewhere
-extend a match both ways to the full repeated run; the first place keeps it, later ones lose it.
+Lines are cut into their sentences first, so that a passage is also found inside a paragraph; "line"
+means such a part below.  A window is a run of lines that just reaches the wanted number of words.
+Its smallest line hash is its fingerprint, so equal passages always select equal fingerprints.  Only
+windows whose fingerprint occurs at two places are looked at as a whole.  Overlapping windows found
+elsewhere extend a match both ways to the full repeated run; the first place keeps it, later ones
+lose it.
 
 Places are compared through the least place of each window, never pair by pair, so a passage in
 a third of all documents costs one row per window and task.
@@ -17,9 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stationflow.llm.tables import store
-from stationflow.llm.text import count_words, join_rows, lines_of, mix, with_content, without_lines
+from stationflow.llm.text import BLANKS, count_words, hashed, join_rows, mix, sentences, with_content
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -29,10 +32,10 @@ _PLACE = "doc_id long, content long"
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, content, cut, n_cut_words)`` for every text of ``docs(doc_id, text)`` that loses lines.
 
-    ``cut`` holds the positions of lines in runs of at least ``min_words`` words that occur at an
-    earlier place: in a lower doc_id, or further up in the same text.  Rows without a doc_id come
-    last.  Rows with equal doc_id and text count as one row and share its result.  Case and
-    spacing don't matter.  NULL and empty texts lose nothing.
+    ``cut`` holds positions among the text's :func:`sentences`: those in runs of at least
+    ``min_words`` words that occur at an earlier place, in a lower doc_id or further up in the same
+    text.  Rows without a doc_id come last.  Rows with equal doc_id and text count as one row and
+    share its result.  Case and spacing don't matter.  NULL and empty texts lose nothing.
     """
     texts = store(with_content(docs).mapInPandas(_lines, f"{_PLACE}, at array<int>, line array<long>, words array<int>")
                   .dropDuplicates(["doc_id", "content"]), "lines")
@@ -57,10 +60,23 @@ def without_repeats(docs: DataFrame, min_words: int = 50, min_left: int = 10) ->
 
     A text that loses lines and has fewer than ``min_left`` words left goes as a whole.
     """
-    return (join_rows(docs, repeated_lines(docs, min_words)).withColumn("text", without_lines("text", "_found.cut"))
+    return (join_rows(docs, repeated_lines(docs, min_words)).withColumn("text", _without("text", "_found.cut"))
             .where(F.col("_found").isNull() | (count_words("text") >= min_left)).drop("_found"))
 
 
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, cut: pd.Series) -> pd.Series:
+    """Texts without the sentences at the positions ``cut`` (NULL: nothing is cut)."""
+    def left(value: str | None, positions: np.ndarray | None) -> str | None:
+        if value is None or positions is None:
+            return value
+        gone, parts = set(positions.tolist()), sentences(value)
+        rest = "".join(part for i, part in enumerate(parts) if i not in gone)
+        return rest.rstrip(BLANKS) if max(gone) >= len(parts) - 1 else rest
+
+    return pd.Series([left(*row) for row in zip(text, cut)], dtype=object)
+
+
 def windows(line: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last line of every shortest run of ``min_words`` words that begins or ends at some line."""
     if not len(line):
@@ -91,7 +107,7 @@ def _hashes(line: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        lines = [lines_of(text) for text in batch["text"]]
+        lines = [hashed(sentences(text.lower() if text else text)) for text in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": batch["content"],
                             "at": [x[0] for x in lines], "line": [x[1].view(np.int64) for x in lines],
                             "words": [x[2] for x in lines]})

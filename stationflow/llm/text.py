@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.types import StringType
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = " \t\n\x0b\x0c\r"
+_ENDS = re.compile(r"(?<=\n)|(?<=[.!?] )")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -43,14 +45,21 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def sentences(text: str | None) -> list[str]:
+    """A text cut after line ends and after sentence ends within a line; joined, the parts give it back."""
+    return _ENDS.split(text or "")
+
+
 def lines_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, hash and number of words of every line with a word.
+    """Position, hash and number of words of every line with a word; see :func:`hashed`."""
+    return hashed((text or "").lower().split("\n"))
 
-    Lines are hashed in lower case with single spaces between words.
-    """
+
+def hashed(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, hash and number of words of every part with a word, whatever its spacing."""
     at, hashes, words = [], [], []
-    for i, line in enumerate((text or "").lower().split("\n")):
-        found = words_of(line)
+    for i, part in enumerate(parts):
+        found = words_of(part)
         if found:
             at.append(i)
             hashes.append(xxhash.xxh3_64_intdigest(b" ".join(found)))

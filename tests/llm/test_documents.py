@@ -74,6 +74,13 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert left == {0: texts[0], 1: _words(12, 30), 2: texts[2], 3: texts[3]}
 
 
+def test_a_passage_inside_a_paragraph_goes(spark):
+    passage = " ".join(_words(i, 15).capitalize() + "." for i in range(4))
+    texts = [f"{_words(20, 20)}. {passage} {_words(21, 20)}", f"{_words(22, 20)}! {passage} {_words(23, 20)}\n"]
+    left = {r["doc_id"]: r["text"] for r in without_repeats(_docs(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: f"{_words(22, 20)}! {_words(23, 20)}\n"}
+
+
 def test_boilerplate_goes_and_emptied_documents_are_rejected(spark):
     notice = "please accept all our cookies to go on reading here now"
     texts = [f"{notice}\n{_words(i, 40)}" for i in range(6)] + [f"{notice}\nthe end"]

@@ -37,10 +37,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text.  Rows without a doc_id come last.  Rows with equal doc_id and text count as one row and
     share its result.  Case and spacing don't matter.  NULL and empty texts lose nothing.
     """
-    texts = store(with_content(docs).mapInPandas(_lines, f"{_PLACE}, at array<int>, line array<long>, words array<int>")
-                  .dropDuplicates(["doc_id", "content"]), "lines")
-    shared = (texts.select("line", "words").mapInPandas(lambda b: _fingerprints(b, min_words), "fingerprint long, n long")
-              .groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1").select("fingerprint"))
+    texts = store(with_content(docs).mapInPandas(_lines, f"{_PLACE}, at array<int>, line array<long>, words array<int>"), "lines")
+    # Stored, so that the join below can broadcast a small table, or split the windows of a frequent fingerprint.
+    shared = store(texts.select("line", "words").mapInPandas(lambda b: _fingerprints(b, min_words), "fingerprint long, n long")
+                   .groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1").select("fingerprint"), "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "content", "first")
     found = store(texts.mapInPandas(lambda b: _windows(b, min_words),
                                     f"{_PLACE}, fingerprint long, run long, first int, last int")
@@ -52,7 +52,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["content"] == runs["content"])
     return (texts.join(runs, same).select(texts["doc_id"], texts["content"], "at", "words",
                                           F.col("runs.first").alias("first"), F.col("runs.last").alias("last"))
-            .mapInPandas(_cut, f"{_PLACE}, cut array<int>, n_cut_words long"))
+            .mapInPandas(_cut, f"{_PLACE}, cut array<int>, n_cut_words long").dropDuplicates(["doc_id", "content"]))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, min_left: int = 10) -> DataFrame:

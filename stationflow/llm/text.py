@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = " \t\n\x0b\x0c\r"
-_ENDS = re.compile(r"(?<=\n)|(?<=[.!?] )")
+_ENDS = re.compile(r"\n|[.!?] ")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,7 +47,9 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def sentences(text: str | None) -> list[str]:
     """A text cut after line ends and after sentence ends within a line; joined, the parts give it back."""
-    return _ENDS.split(text or "")
+    text = text or ""
+    ends = [0, *(match.end() for match in _ENDS.finditer(text)), len(text)]
+    return [text[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def lines_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -44,10 +44,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "content", "first")
     found = store(texts.mapInPandas(lambda b: _windows(b, min_words),
                                     f"{_PLACE}, fingerprint long, run long, first int, last int")
-                  .join(shared, "fingerprint", "left_semi").withColumn("place", place).drop("fingerprint"), "windows")
-    earliest = (found.groupBy("run").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+                  .join(shared, "fingerprint", "left_semi").drop("fingerprint"), "windows")
+    earliest = (found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                 .where("earliest < latest").select("run", "earliest"))
-    runs = (found.join(earliest, "run").where("place > earliest")
+    runs = (found.join(earliest, "run").where(place > F.col("earliest"))
             .groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
     same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["content"] == runs["content"])
     return (texts.join(runs, same).select(texts["doc_id"], texts["content"], "at", "words",
@@ -117,8 +117,9 @@ def _fingerprints(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[p
     for batch in batches:
         found = [np.empty(0, np.int64)]
         for line, words in zip(batch["line"], batch["words"]):
-            chosen = _minima(line.view(np.uint64), *windows(line, words, min_words)).view(np.int64)
-            found.append(line[np.isin(line, chosen)])
+            chosen = np.unique(_minima(line.view(np.uint64), *windows(line, words, min_words)).view(np.int64))
+            repeats = len(set(line.tolist())) < len(line)
+            found.append(line[np.isin(line, chosen)] if repeats else chosen)
         values, times = np.unique(np.concatenate(found), return_counts=True)
         yield pd.DataFrame({"fingerprint": values, "n": times})
 

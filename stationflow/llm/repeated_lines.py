@@ -38,15 +38,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     share its result.  Case and spacing don't matter.  NULL and empty texts lose nothing.
     """
     texts = store(with_content(docs).mapInPandas(_lines, f"{_PLACE}, at array<int>, line array<long>, words array<int>"), "lines")
-    # Stored, so that the join below can broadcast a small table, or split the windows of a frequent fingerprint.
+    # Stored, as is `earliest`, so that the joins can broadcast a small table or split the rows of a frequent passage.
     shared = store(texts.select("line", "words").mapInPandas(lambda b: _fingerprints(b, min_words), "fingerprint long, n long")
                    .groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1").select("fingerprint"), "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "content", "first")
     found = store(texts.mapInPandas(lambda b: _windows(b, min_words),
                                     f"{_PLACE}, fingerprint long, run long, first int, last int")
                   .join(shared, "fingerprint", "left_semi").drop("fingerprint"), "windows")
-    earliest = (found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-                .where("earliest < latest").select("run", "earliest"))
+    earliest = store(found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+                     .where("earliest < latest").select("run", "earliest"), "repeated")
     runs = (found.join(earliest, "run").where(place > F.col("earliest"))
             .groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
     same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["content"] == runs["content"])

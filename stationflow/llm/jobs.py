@@ -28,10 +28,10 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many of its words stand in passages that an earlier one has, and in which sentences."""
+    """For every document, how many of its words stand in passages that an earlier one has, and which."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = join_rows(docs, repeated_lines(docs))
-    return found.select("doc_id", F.coalesce("_found.cut", F.array().cast("array<int>")).alias("cut_sentences"),
+    return found.select("doc_id", F.coalesce("_found.cut", F.array().cast("array<struct<first:int,end:int>>")).alias("cut_words"),
                         F.coalesce("_found.n_cut_words", F.lit(0)).alias("n_cut_words"))
 
 

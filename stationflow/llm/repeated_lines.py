@@ -1,11 +1,12 @@
 """Deleting passages that an earlier document, or the same one, already has.
 
-Lines are cut into their sentences first, so that a passage is also found inside a paragraph; "line"
-means such a part below.  A window is a run of lines that just reaches the wanted number of words.
-Its smallest line hash is its fingerprint, so equal passages always select equal fingerprints.  Only
-windows whose fingerprint occurs at two places are looked at as a whole.  Overlapping windows found
-elsewhere extend a match both ways to the full repeated run; the first place keeps it, later ones
-lose it.
+A window is a run of as many words as a passage needs at least, and starts at every word.  Its
+smallest hash of a shorter run is its fingerprint, so equal windows have equal fingerprints
+wherever they stand.  Neighbouring windows with one fingerprint form a stretch.  Only texts with a
+fingerprint that occurs at two places are looked at again: a stretch is compared as a whole if all
+stretches with its fingerprint are equal, and window by window if they differ.
+Words in any window found at an earlier place go, so a match reaches as far both ways as the texts
+agree.
 
 Places are compared through the least place of each window, never pair by pair, so a passage in
 a third of all documents costs one row per window and task.
@@ -13,6 +14,7 @@ a third of all documents costs one row per window and task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,130 +24,149 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stationflow.llm.tables import store
-from stationflow.llm.text import BLANKS, count_words, hashed, join_rows, mix, sentences, with_content
+from stationflow.llm.text import count_words, hash_windows, hash_words, join_rows, mix, with_content, words_of
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_WORD = re.compile(r"[^ \t-\r]+")
 _PLACE = "doc_id long, content long"
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``(doc_id, content, cut, n_cut_words)`` for every text of ``docs(doc_id, text)`` that loses lines.
+    """``(doc_id, content, cut, n_cut_words)`` for every text of ``docs(doc_id, text)`` that loses words.
 
-    ``cut`` holds positions among the text's :func:`sentences`: those in runs of at least
-    ``min_words`` words that occur at an earlier place, in a lower doc_id or further up in the same
-    text.  Rows without a doc_id come last.  Rows with equal doc_id and text count as one row and
-    share its result.  Case and spacing don't matter.  NULL and empty texts lose nothing.
+    ``cut`` holds ranges of word positions, ``first`` up to but not including ``end``: all runs of at
+    least ``min_words`` words that occur at an earlier place, in a lower doc_id or further up in the
+    same text.  Occurrences that overlap, as in one word said over and over, are one place.  Rows
+    without a doc_id come last.  Rows with equal doc_id and text count as one row and share its
+    result.  Case and spacing don't matter.  NULL and empty texts lose nothing.
     """
-    texts = store(with_content(docs).mapInPandas(_lines, f"{_PLACE}, at array<int>, line array<long>, words array<int>"), "lines")
-    # Stored, as is `earliest`, so that the joins can broadcast a small table or split the rows of a frequent passage.
-    shared = store(texts.select("line", "words").mapInPandas(lambda b: _fingerprints(b, min_words), "fingerprint long, n long")
-                   .groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1").select("fingerprint"), "fingerprints")
+    texts = with_content(docs)
+    marks = store(texts.mapInPandas(lambda b: _fingerprints(b, min_words), f"{_PLACE}, fingerprint array<long>, stretch array<long>"), "fingerprints")
+    # Stored, as are `wanted` and `earliest`, so that the joins can broadcast a small table or split the rows of a frequent passage.
+    shared = store(marks.select(F.explode(F.arrays_zip("fingerprint", "stretch")).alias("m")).groupBy("m.fingerprint")
+                   .agg(F.count("*").alias("n"), (F.min("m.stretch") < F.max("m.stretch")).alias("differ"))
+                   .where("n > 1").select("fingerprint", "differ"), "shared")
+    wanted = store(marks.select("doc_id", "content", F.explode("fingerprint").alias("fingerprint")).join(shared, "fingerprint")
+                   .groupBy("doc_id", "content").agg(F.collect_set(F.when(~F.col("differ"), F.col("fingerprint"))).alias("equal"),
+                                                     F.collect_set(F.when(F.col("differ"), F.col("fingerprint"))).alias("differ")),
+                   "wanted")
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["content"] == wanted["content"])
+    found = store(texts.join(wanted, same).select(texts["doc_id"], texts["content"], "text", "equal", "differ")
+                  .mapInPandas(lambda b: _windows(b, min_words), f"{_PLACE}, run long, first int, end int"), "windows")
     place = F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "content", "first")
-    found = store(texts.mapInPandas(lambda b: _windows(b, min_words),
-                                    f"{_PLACE}, fingerprint long, run long, first int, last int")
-                  .join(shared, "fingerprint", "left_semi").drop("fingerprint"), "windows")
     earliest = store(found.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                      .where("earliest < latest").select("run", "earliest"), "repeated")
-    runs = (found.join(earliest, "run").where(place > F.col("earliest"))
-            .groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
-    same = texts["doc_id"].eqNullSafe(runs["doc_id"]) & (texts["content"] == runs["content"])
-    return (texts.join(runs, same).select(texts["doc_id"], texts["content"], "at", "words",
-                                          F.col("runs.first").alias("first"), F.col("runs.last").alias("last"))
-            .mapInPandas(_cut, f"{_PLACE}, cut array<int>, n_cut_words long").dropDuplicates(["doc_id", "content"]))
+    return (found.join(earliest, "run").where(place > F.col("earliest"))
+            .groupBy("doc_id", "content").agg(F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
+            .mapInPandas(_merged, f"{_PLACE}, first array<int>, end array<int>, n_cut_words long")
+            .select("doc_id", "content", F.arrays_zip("first", "end").alias("cut"), "n_cut_words"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, min_left: int = 10) -> DataFrame:
-    """``docs`` without the lines that :func:`repeated_lines` cuts.
+    """``docs`` without the words that :func:`repeated_lines` cuts.
 
-    A text that loses lines and has fewer than ``min_left`` words left goes as a whole.
+    A text that loses words and has fewer than ``min_left`` left goes as a whole.
     """
-    return (join_rows(docs, repeated_lines(docs, min_words)).withColumn("text", _without("text", "_found.cut"))
+    return (join_rows(docs, repeated_lines(docs, min_words))
+            .withColumn("text", _without("text", "_found.cut.first", "_found.cut.end"))
             .where(F.col("_found").isNull() | (count_words("text") >= min_left)).drop("_found"))
 
 
 @F.pandas_udf(StringType())
-def _without(text: pd.Series, cut: pd.Series) -> pd.Series:
-    """Texts without the sentences at the positions ``cut`` (NULL: nothing is cut)."""
-    def left(value: str | None, positions: np.ndarray | None) -> str | None:
-        if value is None or positions is None:
-            return value
-        gone, parts = set(positions.tolist()), sentences(value)
-        rest = "".join(part for i, part in enumerate(parts) if i not in gone)
-        return rest.rstrip(BLANKS) if max(gone) >= len(parts) - 1 else rest
-
-    return pd.Series([left(*row) for row in zip(text, cut)], dtype=object)
-
-
-def windows(line: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last line of every shortest run of ``min_words`` words that begins or ends at some line."""
-    if not len(line):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    ends = np.cumsum(words, dtype=np.int64)
-    begins = ends - words
-    last = np.searchsorted(ends, begins + min_words)
-    first = np.searchsorted(begins, ends - min_words, "right") - 1
-    every = np.arange(len(line))
-    forward, backward = last < len(line), first >= 0
-    pairs = np.unique(np.concatenate((every[forward] * len(line) + last[forward],
-                                      first[backward] * len(line) + every[backward])))
-    return pairs // len(line), pairs % len(line)
-
-
-def _minima(line: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    bounds = np.stack((first, last + 1), 1).ravel()
-    return np.minimum.reduceat(np.append(line, line[-1]), bounds)[::2] if len(first) else line[:0]
-
-
-def _hashes(line: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A hash of the lines of every window, from one running sum over the text."""
-    powers = np.cumprod(np.append(np.uint64(1), np.full(len(line), _BASE)))
-    sums = np.append(np.uint64(0), np.cumsum(mix(line) * powers[:-1]))
-    shifts = np.cumprod(np.append(np.uint64(1), np.full(len(line), _INVERSE)))
-    return mix((sums[last + 1] - sums[first]) * shifts[first] + (last - first).astype(np.uint64))
-
-
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        lines = [hashed(sentences(text.lower() if text else text)) for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": batch["content"],
-                            "at": [x[0] for x in lines], "line": [x[1].view(np.int64) for x in lines],
-                            "words": [x[2] for x in lines]})
+def _without(text: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
+    """Texts without the words in the given ranges (NULL: nothing is cut)."""
+    return pd.Series([t if t is None or f is None else without_words(t, zip(f.tolist(), e.tolist()))
+                      for t, f, e in zip(text, first, end)], dtype=object)
+
+
+def without_words(text: str, ranges: Iterator[tuple[int, int]]) -> str:
+    """``text`` without ranges of word positions; of the blanks around a range, those with more line ends stay."""
+    words, parts, at = [m.span() for m in _WORD.finditer(text)], [], 0
+    for first, end in ranges:
+        stop = words[first - 1][1] if first else 0
+        parts.append(text[at:stop])
+        at = words[end][0] if end < len(words) else len(text)
+        if first and end < len(words):
+            parts.append(max(text[stop:words[first][0]], text[words[end - 1][1]:at], key=lambda blanks: blanks.count("\n")))
+    return "".join(parts) + text[at:]
+
+
+def window_minima(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of half ``min_words`` words, and the smallest of them in every window."""
+    short = (min_words + 1) // 2
+    runs = hash_windows(hashes, short)
+    size, width, least = min_words - short + 1, 1, runs
+    if len(runs) < size:
+        return runs, runs[:0]
+    while 2 * width <= size:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return runs, np.minimum(least[:len(runs) - size + 1], least[size - width:])
+
+
+def _hashed(text: str | None) -> np.ndarray:
+    return hash_words(words_of(text.lower() if text else text))
+
+
+def _stretches(hashes: np.ndarray, least: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows, and the first window, the last one and a hash of every stretch."""
+    windows = hash_windows(hashes, min_words)
+    ends = (least[1:] != least[:-1]).nonzero()[0]
+    first, last = np.append(0, ends + 1)[:len(least)], np.append(ends, len(least) - 1)[:len(least)]
+    return windows, first, last, mix(windows[first] + mix(windows[last] + (last - first).astype(np.uint64)))
 
 
 def _fingerprints(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """The fingerprint and hash of each text's stretches; those of runs that it repeats also with another hash."""
     for batch in batches:
-        found = [np.empty(0, np.int64)]
-        for line, words in zip(batch["line"], batch["words"]):
-            chosen = np.unique(_minima(line.view(np.uint64), *windows(line, words, min_words)).view(np.int64))
-            repeats = len(set(line.tolist())) < len(line)
-            found.append(line[np.isin(line, chosen)] if repeats else chosen)
-        values, times = np.unique(np.concatenate(found), return_counts=True)
-        yield pd.DataFrame({"fingerprint": values, "n": times})
+        fingerprints, stretches = [], []
+        for text in batch["text"]:
+            hashes = _hashed(text)
+            runs, least = window_minima(hashes, min_words)
+            _, first, _, stretch = _stretches(hashes, least, min_words)
+            chosen, runs = least[first], np.sort(runs)
+            again = np.intersect1d(chosen, runs[1:][runs[1:] == runs[:-1]]) if (runs[1:] == runs[:-1]).any() else runs[:0]
+            if len(again):
+                chosen = np.concatenate((chosen, again, again))
+                stretch = np.concatenate((stretch, np.zeros(len(again), np.uint64), np.ones(len(again), np.uint64)))
+            fingerprints.append(chosen.view(np.int64))
+            stretches.append(stretch.view(np.int64))
+        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": batch["content"],
+                            "fingerprint": fingerprints, "stretch": stretches})
 
 
 def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """The stretches and windows to compare; equal windows that overlap are one row."""
     for batch in batches:
         rows = []
-        for i, (line, words) in enumerate(zip(batch["line"], batch["words"])):
-            hashes = line.view(np.uint64)
-            first, last = windows(line, words, min_words)
-            rows.append((np.full(len(first), i), _minima(hashes, first, last).view(np.int64),
-                         _hashes(hashes, first, last).view(np.int64), first, last))
+        for i, (text, equal, differ) in enumerate(zip(batch["text"], batch["equal"], batch["differ"])):
+            hashes = _hashed(text)
+            least = window_minima(hashes, min_words)[1]
+            windows, start, stop, stretch = _stretches(hashes, least, min_words)
+            whole = np.isin(least[start], equal.view(np.uint64))
+            first = np.isin(least, differ.view(np.uint64)).nonzero()[0]
+            order = np.argsort(windows[first], kind="stable")
+            first = first[order]
+            run = windows[first]
+            apart = (run[1:] != run[:-1]) | (first[1:] - first[:-1] >= min_words)
+            new, last = np.append(True, apart)[:len(run)], np.append(apart, True)[:len(run)]
+            found = np.concatenate((stretch[whole], run[new])).view(np.int64)
+            rows.append((np.full(len(found), i), found, np.concatenate((start[whole], first[new])),
+                         np.concatenate((stop[whole], first[last])) + min_words))
         if rows:
-            row, fingerprint, run, first, last = map(np.concatenate, zip(*rows))
+            row, run, first, end = map(np.concatenate, zip(*rows))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array[row], "content": batch["content"].array[row],
-                                "fingerprint": fingerprint, "run": run, "first": first, "last": last})
+                                "run": run, "first": first, "end": end})
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ranges that overlap or touch as one, in order, and the words in them."""
     for batch in batches:
-        cuts, lost = [], []
-        for at, words, first, last in zip(batch["at"], batch["words"], batch["first"], batch["last"]):
-            steps = np.zeros(len(at) + 1, np.int64)
-            np.add.at(steps, first, 1)
-            np.add.at(steps, last + 1, -1)
-            gone = np.cumsum(steps)[:-1] > 0
-            cuts.append(at[gone])
-            lost.append(int(words[gone].sum()))
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": batch["content"], "cut": cuts, "n_cut_words": lost})
+        firsts, ends = [], []
+        for first, end in zip(batch["first"], batch["end"]):
+            order = np.argsort(first)
+            first, reach = first[order], np.maximum.accumulate(end[order])
+            apart = first[1:] > reach[:-1]
+            firsts.append(first[np.append(True, apart)])
+            ends.append(reach[np.append(apart, True)])
+        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": batch["content"], "first": firsts, "end": ends,
+                            "n_cut_words": [int((e - f).sum()) for f, e in zip(firsts, ends)]})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 import numpy as np
@@ -14,7 +13,6 @@ from pyspark.sql.types import StringType
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = " \t\n\x0b\x0c\r"
-_ENDS = re.compile(r"\n|[.!?] ")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -39,29 +37,23 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     count = len(hashes) - size + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for i in range(size):
-        total = total * _MULTIPLIER + hashes[i:i + count]
-    return mix(total)
-
-
-def sentences(text: str | None) -> list[str]:
-    """A text cut after line ends and after sentence ends within a line; joined, the parts give it back."""
-    text = text or ""
-    ends = [0, *(match.end() for match in _ENDS.finditer(text)), len(text)]
-    return [text[start:end] for start, end in zip(ends, ends[1:])]
+    # Runs of 1, 2, 4... hashes are joined as the binary digits of the size say.
+    total, done, run, width, factor = np.zeros(count, np.uint64), 0, hashes, 1, int(_MULTIPLIER)
+    while True:
+        if size & width:
+            total = total * np.uint64(factor) + run[done:done + count]
+            done += width
+        if 2 * width > size:
+            return mix(total)
+        run = run[:-width] * np.uint64(factor) + run[width:]
+        width, factor = 2 * width, factor * factor % 2**64
 
 
 def lines_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, hash and number of words of every line with a word; see :func:`hashed`."""
-    return hashed((text or "").lower().split("\n"))
-
-
-def hashed(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, hash and number of words of every part with a word, whatever its spacing."""
+    """Position, hash and number of words of every line with a word, whatever its case and spacing."""
     at, hashes, words = [], [], []
-    for i, part in enumerate(parts):
-        found = words_of(part)
+    for i, line in enumerate((text or "").lower().split("\n")):
+        found = words_of(line)
         if found:
             at.append(i)
             hashes.append(xxhash.xxh3_64_intdigest(b" ".join(found)))

@@ -12,7 +12,7 @@ from stationflow.llm.mixing import mixed, plan
 from stationflow.llm.near_copies import near_copies
 from stationflow.llm.personal_data import patterns, personal_data
 from stationflow.llm.quality_model import fit, quality_score
-from stationflow.llm.repeated_lines import repeated_lines, without_repeats
+from stationflow.llm.repeated_lines import repeated_lines, without_repeats, without_words
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 ODD = [(None, None, None, 1), (7, None, "a", 1), (7, "", "a", 1), (None, "one two", "a", 1), (8, " \n\t\n", None, 1),
@@ -69,7 +69,7 @@ def test_later_passages_go_and_first_ones_stay(spark):
     texts = [f"{_words(10, 30)}\n{passage}\n{_words(11, 30)}", f"{_words(12, 30)}\n{passage}", _words(13, 80),
              f"{_words(14, 15)}\n" + passage.split("\n")[0]]
     docs = _docs(spark, texts)
-    assert {r["doc_id"]: (sorted(r["cut"]), r["n_cut_words"]) for r in repeated_lines(docs).collect()} == {1: ([1, 2, 3], 60)}
+    assert {r["doc_id"]: (r["cut"], r["n_cut_words"]) for r in repeated_lines(docs).collect()} == {1: ([(30, 90)], 60)}
     left = {r["doc_id"]: r["text"] for r in without_repeats(docs).collect()}
     assert left == {0: texts[0], 1: _words(12, 30), 2: texts[2], 3: texts[3]}
 
@@ -81,6 +81,30 @@ def test_a_passage_inside_a_paragraph_goes(spark):
     assert left == {0: texts[0], 1: f"{_words(22, 20)}! {_words(23, 20)}\n"}
 
 
+def test_every_shared_run_goes_wherever_it_starts(spark):
+    rng = random.Random(9)
+    pool, texts = _words(30, 900).split(), []
+    for seed in range(40):
+        words = _words(100 + seed, 60).split()
+        for _ in range(3):
+            start = rng.randrange(800)
+            words[rng.randrange(60):0] = pool[start:start + rng.randint(30, 90)]
+        texts.append(" ".join(words + ["again"] * 70 * (seed % 9 == 0)))
+    seen, cut = set(), {}
+    for i, words in enumerate(map(str.split, texts)):
+        windows = [tuple(words[at:at + 50]) for at in range(len(words) - 49)]
+        if gone := {w for at, window in enumerate(windows) if window in seen for w in range(at, at + 50)}:
+            cut[i] = sorted(gone)
+        seen.update(windows)
+    got = {r["doc_id"]: [w for part in r["cut"] for w in range(*part)] for r in repeated_lines(_docs(spark, texts)).collect()}
+    assert len(cut) > 20 and got == cut
+
+
+def test_line_ends_around_a_cut_stay():
+    assert without_words("a b\nc d\n\ne f ", iter([(1, 2), (3, 4)])) == "a\nc\n\ne f "
+    assert without_words(" a b c ", iter([(0, 1), (2, 3)])) == "b"
+
+
 def test_boilerplate_goes_and_emptied_documents_are_rejected(spark):
     notice = "please accept all our cookies to go on reading here now"
     texts = [f"{notice}\n{_words(i, 40)}" for i in range(6)] + [f"{notice}\nthe end"]

@@ -48,33 +48,42 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
     window; an empty or NULL text has none, is linked with nothing and kept.  Rows that repeat a
     doc_id share its verdict.  Rows without a doc_id are kept if all of their component lack one.
     """
+    marked, named = _groups(docs, percent, words)
+    return (marked.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
+            .withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+                        .otherwise(F.col("first.doc_id")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def without_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """One row of every group of near copies in ``docs``, see :func:`near_copies`.
+
+    It is the one with the lowest doc_id, and of several texts under that doc_id the one with the
+    smallest text hash.  Rows without a doc_id come last.  Rows without words are all kept.
+    """
+    first = _groups(docs, percent, words)[1].select(F.col("first.doc_id").alias("_doc_id"), F.col("first.content").alias("_content")).distinct()
+    same = docs["doc_id"].eqNullSafe(first["_doc_id"]) & (F.xxhash64(docs["text"]) == first["_content"])
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    return (docs.where(has_words).join(first, same).dropDuplicates(["_doc_id", "_content"]).drop("_doc_id", "_content")
+            .unionByName(docs.where(~has_words)))
+
+
+def _groups(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's set of word windows, and for every set the ``first`` row of its group."""
     marked = store(docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
                    .mapInPandas(lambda b: _signatures(b, words),
                                 "doc_id long, content long, n_shingles long, set_key long, signature binary"),
                    "signatures")
     sets = store(marked.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("lowest"), F.min(F.struct("doc_id", "content")).alias("sample"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "content")).alias("sample"),
         F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "sets")
     similar = components(_candidates(sets, matches_needed(percent / 100)))
     links = _confirmed(docs, sets, similar, percent, words)
-    joined = (sets.select("set_key", "lowest")
+    joined = (sets.select("set_key", "sample")
               .join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    names = joined.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = joined.join(names, "component").select("set_key", "component_id")
-    return (marked.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                        .otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
-
-
-def without_near_copies(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_copies` keeps: one text of every group.
-
-    Of rows that repeat a kept doc_id with different texts, the one with the smallest text hash stays.
-    """
-    kept = near_copies(docs, **limits).where("kept").select("doc_id", "n_shingles").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    firsts = joined.groupBy("component").agg(F.min("sample").alias("first"))
+    return marked, joined.join(firsts, "component").select("set_key", "first")
 
 
 def matches_needed(similarity: float) -> int:

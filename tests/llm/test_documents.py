@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.benchmark_leaks import closest, leaks
 from stationflow.llm.line_quality import good_documents, line_quality, text_counts
 from stationflow.llm.mixing import mixed, plan
-from stationflow.llm.near_copies import near_copies
+from stationflow.llm.near_copies import near_copies, without_near_copies
 from stationflow.llm.personal_data import patterns, personal_data
 from stationflow.llm.quality_model import fit, quality_score
 from stationflow.llm.repeated_lines import repeated_lines, without_repeats, without_words
@@ -64,6 +64,18 @@ def test_near_copies_equal_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_one_row_of_every_group_stays(spark):
+    a, b, c, d = (_words(40 + i, 60) for i in range(4))
+    near_a, near_b = f"{a} more", f"{b} more"
+    rows = [(1, a), (1, a), (2, near_a), (3, b), (1, near_b), (None, c), (None, c), (None, d), (5, f"{d} more"), (None, None), (6, ""), (6, "")]
+    docs = spark.createDataFrame([(i, t, "a", 0) for i, t in rows], SCHEMA)
+    left = [(r["doc_id"], r["text"]) for r in without_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (1, near_b), (None, c), (5, f"{d} more"), (None, None), (6, ""), (6, "")], key=str)
+    texts = {b, near_b, f"{b} and"}
+    one = spark.createDataFrame([(4, t, "a", 0) for t in texts], SCHEMA)
+    assert [r["text"] for r in without_near_copies(one).collect()] == [one.orderBy(F.xxhash64("text")).first()["text"]]
+
+
 def test_later_passages_go_and_first_ones_stay(spark):
     passage = "\n".join(_words(i, 20) for i in range(3))
     texts = [f"{_words(10, 30)}\n{passage}\n{_words(11, 30)}", f"{_words(12, 30)}\n{passage}", _words(13, 80),

@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and lines that a host repeats across its documents.
 
 Menus, notices and other boilerplate show up as lines that many documents of one host share.
-Lines are hashed, the distinct documents of each are counted per host, and lines above a limit
-are removed everywhere but in the host's first document with them.  A document is rejected if the
+Lines are hashed, the distinct documents of each are counted per host, and lines in more than a
+share of the host's documents are removed everywhere but in the host's first document with them.  A document is rejected if the
 basic statistics fail or too few words are left.
 """
 
@@ -36,13 +36,14 @@ def text_counts(text: str | None, window: int = 5) -> tuple[int, int, int, int,
             len(lines) - len(set(lines)), int((np.cumsum(steps) > 0).sum()))
 
 
-def line_quality(docs: DataFrame, host: str = "source", max_documents: int = 100, min_words: int = 10,
-                 max_repeated: int = 20) -> DataFrame:
+def line_quality(docs: DataFrame, host: str = "source", max_documents: int = 10, max_percent: float = 1.0,
+                 min_words: int = 10, max_repeated: int = 20) -> DataFrame:
     """The verdict on every row of ``docs(doc_id, text, <host>)``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` % of them in
-    repeated windows.  ``cut`` holds the positions of lines found in more than ``max_documents``
-    different texts of the same host; the lowest doc_id with such a line keeps it.  ``kept`` is
+    repeated windows.  ``cut`` holds the positions of lines found in more than ``max_percent`` % of
+    the different texts of the same host, and in more than ``max_documents``, so that chance does
+    not decide in a small host; the lowest doc_id with such a line keeps it.  ``kept`` is
     false if the base failed or fewer than ``min_words`` words are left without those lines.
     NULL and empty texts have no words and fail.  Copies of a text count once.  A NULL host is a
     host of its own, and rows without a doc_id never count as the first.
@@ -53,10 +54,13 @@ def line_quality(docs: DataFrame, host: str = "source", max_documents: int = 100
         + ", at array<int>, line array<long>, words array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "line-quality")
     lines = (measured.select("row", "doc_id", "content", "host", F.explode(F.arrays_zip("at", "line", "words")).alias("l"))
-             .select("row", "doc_id", "content", F.xxhash64("host", "l.line").alias("line"), "l.at", "l.words"))
-    frequent = (lines.groupBy("line", "content").agg(F.min("doc_id").alias("first"))
-                .groupBy("line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-                .where(F.col("documents") > max_documents).select("line", "first"))
+             .select("row", "doc_id", "content", "host", F.xxhash64("host", "l.line").alias("line"), "l.at", "l.words"))
+    # Stored, so that the join can broadcast a small table.
+    hosts = store(measured.where("n_words > 0").select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts")), "hosts")
+    frequent = (lines.groupBy("line", "content").agg(F.min("doc_id").alias("first"), F.min("host").alias("host"))
+                .groupBy("line").agg(F.count("*").alias("documents"), F.min("first").alias("first"), F.min("host").alias("host"))
+                .where(F.col("documents") > max_documents).join(hosts, "host")
+                .where(100 * F.col("documents") > max_percent * F.col("texts")).select("line", "first"))
     removed = (lines.join(frequent, "line").where(~F.col("doc_id").eqNullSafe(F.col("first")))
                .groupBy("row").agg(F.collect_list("at").alias("cut"), F.sum("words").alias("n_cut_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))

@@ -128,6 +128,16 @@ def test_boilerplate_goes_and_emptied_documents_are_rejected(spark):
     assert kept == {0: texts[0]} | {i: _words(i, 40) for i in range(1, 6)}
 
 
+def test_a_line_is_judged_alike_at_every_size(spark):
+    for size in (1000, 20_000):
+        ids = spark.range(size)
+        line = F.when(F.col("id") % 50 == 0, "shared by many").when(F.col("id") % 125 == 1, "and.").otherwise("")
+        own = F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), "id") for i in range(12)])
+        docs = ids.select(F.col("id").alias("doc_id"), F.concat(own, F.lit("\n"), line).alias("text"), F.lit("a").alias("source"))
+        cut = line_quality(docs).where("n_cut_words > 0").agg(F.count("*"), F.min(F.col("doc_id") % 50), F.max(F.col("doc_id") % 50)).first()
+        assert tuple(cut) == (size // 50 - 1, 0, 0)
+
+
 def test_text_counts():
     assert text_counts("a b c d e x a b c d e\n\na# <b>\na# <b>") == (15, 21, 6, 1, 10)
 

@@ -2,13 +2,14 @@
 
 Two variable-order Markov models, one of accepted and one of rejected URLs, give each character a
 probability after up to ``ORDER`` preceding ones.  An unseen context falls back to the next
-shorter one.  A URL is blocked if the difference of the two log-likelihoods, per character, is
+shorter one.  The counts are a table of all character sequences, which grows with the input.  A URL is blocked if the difference of the two log-likelihoods, per character, is
 below a threshold that is calibrated on examples the models have not seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -16,11 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.text import any_of, mix
+from stationflow.llm.tables import store
+from stationflow.llm.text import any_of
 
 ORDER = 5
-#: Cells that character sequences are counted in; more cells mean fewer sequences that share one.
-CELLS = 1 << 18
+#: Bits of a character in a sequence: a byte plus 1, or 0 before the start of the URL.
+_BITS = 9
 #: The weight of the shorter context, in observations.
 SMOOTHING = 2.0
 #: Words of a host name that mark examples of rejected URLs.
@@ -43,16 +45,13 @@ def url_verdicts(pages: DataFrame, rules: Mapping[str, str], rejected_words: Seq
     accepted = F.when(F.col("host").rlike(word), False).when(blocked, None).otherwise(True)
     examples = judged.select("url", accepted.alias("accepted"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held_out"))
     examples = examples.where("accepted IS NOT NULL AND url IS NOT NULL")
-    counts = _counts(examples.where("NOT held_out"))
-    shared = pages.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def score(url: pd.Series) -> pd.Series:
-        return pd.Series(log_ratios([u or "" for u in url], shared.value))
-
-    threshold = _threshold(examples.where("held_out").withColumn("score", score("url")))
+    key = F.xxhash64("url").alias("_url_key")
+    learned = examples.where("NOT held_out").groupBy(key).agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    scores = store(log_ratios(judged.select("url", key).where("url IS NOT NULL").dropDuplicates(["_url_key"]), learned), "url-scores")
+    threshold = _threshold(examples.where("held_out").select("accepted", key).join(scores, "_url_key", "left").fillna(0.0, ["score"]))
     by_rule = F.when(blocked, "block").when(F.col("rule").isNotNull(), "allow")
-    return (judged.withColumn("score", score("url"))
+    return (judged.drop("score").withColumn("_url_key", key).join(scores, "_url_key", "left").drop("_url_key")
+            .withColumn("score", F.coalesce("score", F.lit(0.0)))
             .withColumn("verdict", F.coalesce(by_rule, F.when(F.col("score") < threshold, "block").otherwise("allow"))))
 
 
@@ -69,52 +68,50 @@ def with_rule(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
             .withColumn("path", F.coalesce(F.regexp_extract("url", parts, 2), F.lit(""))).withColumn("rule", found))
 
 
-def log_ratios(urls: list[str], counts: np.ndarray) -> np.ndarray:
-    """Per URL, how much likelier a character is among accepted than among rejected URLs (mean logarithm)."""
-    owner, cells = _cells(urls)
-    chances = np.full((2, len(owner)), 1 / 256)
-    for after, alone in cells:
-        seen = counts[:, alone]
-        chances = (np.minimum(counts[:, after], seen) + SMOOTHING * chances) / (seen + SMOOTHING)
-    total = np.bincount(owner, np.log(chances[0] / chances[1]), len(urls))
-    return total / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
-
-
-def _cells(urls: list[str]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """Each character's URL, and for every order the cells of the character in its context and of the context."""
-    texts = [u.lower().encode("utf-8", "surrogatepass") for u in urls]
-    lengths = np.array([len(t) for t in texts], np.int64)
-    chars = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
-    at = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-    def orders() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        context = np.zeros(len(chars), np.uint64)
-        for order in range(ORDER + 1):
-            if order:
-                context = mix(context * np.uint64(257) + np.where(at >= order, np.roll(chars, order), 0).astype(np.uint64))
-            yield ((mix(context + chars * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(CELLS)).astype(np.int64),
-                   (mix(context ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(CELLS)).astype(np.int64))
-
-    return np.repeat(np.arange(len(urls)), lengths), orders()
-
-
-def _counts(examples: DataFrame) -> np.ndarray:
-    """Counts per cell over all examples: accepted URLs in the first row, rejected ones in the second."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, CELLS), np.int64)
-        for batch in batches:
-            for row, accepted in enumerate((True, False)):
-                for pair in _cells(batch.loc[batch["accepted"] == accepted, "url"].tolist())[1]:
-                    for cells in pair:
-                        total[row] += np.bincount(cells, minlength=CELLS)
-        used = total.any(axis=0).nonzero()[0]
-        yield pd.DataFrame({"cell": used, "accepted": total[0, used], "rejected": total[1, used]})
-
-    sums = (examples.mapInPandas(count, "cell long, accepted long, rejected long")
-            .groupBy("cell").agg(F.sum("accepted"), F.sum("rejected")).toArrow())
-    counts = np.zeros((2, CELLS))
-    counts[:, sums.column(0).to_numpy()] = sums.column(1).to_numpy(), sums.column(2).to_numpy()
-    return counts
+def log_ratios(urls: DataFrame, learned: DataFrame) -> DataFrame:
+    """Per URL, how much likelier a character is among accepted than among rejected URLs (mean logarithm).
+
+    ``urls(url, _url_key)`` holds each URL once, ``learned(_url_key, accepted, rejected)`` how often
+    it is an example of either kind.  URLs without characters have no row in the result.
+    """
+    sequences = store(urls.join(learned, "_url_key", "left").fillna(0, ["accepted", "rejected"])
+                      .mapInPandas(_sequences, "_url_key long, accepted long, rejected long, sequences array<long>"), "url-sequences")
+    each = sequences.select("_url_key", "accepted", "rejected", F.explode("sequences").alias("sequence"))
+    counts = store(_sums(each, F.col("sequence")), "sequence-counts")
+    # Stored, so that the join can broadcast a small table or split the rows of a frequent sequence.
+    ratios = store(reduce(lambda shorter, order: _chances(counts, order, shorter), range(ORDER + 1), None)
+                   .select("sequence", F.log(F.col("chance_accepted") / F.col("chance_rejected")).alias("ratio")), "sequence-ratios")
+    return each.select("_url_key", "sequence").join(ratios, "sequence").groupBy("_url_key").agg(F.avg("ratio").alias("score"))
+
+
+def _sums(counts: DataFrame, sequence: Column) -> DataFrame:
+    return counts.groupBy(sequence.alias("sequence")).agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+
+
+def _chances(counts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame:
+    """The chances of the last character of every sequence after ``order`` others, given those after one less."""
+    own = _sums(counts, F.col("sequence").bitwiseAND(F.lit((1 << _BITS * (order + 1)) - 1)))
+    contexts = _sums(own, F.shiftright("sequence", _BITS)).toDF("context", "all_accepted", "all_rejected")
+    found = own.withColumn("context", F.shiftright("sequence", _BITS)).join(contexts, "context")
+    if shorter is None:
+        found = found.withColumns({"chance_accepted": F.lit(1 / 256), "chance_rejected": F.lit(1 / 256)})
+    else:
+        found = (found.withColumn("end", F.col("sequence").bitwiseAND(F.lit((1 << _BITS * order) - 1)))
+                 .join(shorter.withColumnRenamed("sequence", "end"), "end"))
+    return found.select("sequence", *[
+        ((F.col(kind) + SMOOTHING * F.col(f"chance_{kind}")) / (F.col(f"all_{kind}") + SMOOTHING)).alias(f"chance_{kind}")
+        for kind in ("accepted", "rejected")])
+
+
+def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each URL, every character with the ``ORDER`` before it as one number, the last in the lowest bits."""
+    for batch in batches:
+        found = []
+        for url in batch["url"]:
+            chars = np.frombuffer(url.lower().encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64) + 1
+            padded = np.concatenate((np.zeros(ORDER, np.int64), chars))
+            found.append(sum(padded[ORDER - back:len(padded) - back] << (_BITS * back) for back in range(ORDER + 1)))
+        yield batch[["_url_key", "accepted", "rejected"]].assign(sequences=found)
 
 
 def _threshold(scored: DataFrame) -> float:

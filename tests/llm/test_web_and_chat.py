@@ -1,9 +1,14 @@
 """URL verdicts, web archives and preference pairs, on small rows made up for the tests."""
 
+import random
+from collections import Counter
+from math import log
+
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow.llm.preferences import preference_pairs
-from stationflow.llm.url_model import url_verdicts
+from stationflow.llm.url_model import log_ratios, url_verdicts
 from stationflow.llm.web_archives import archive, read_archive, read_record
 
 
@@ -21,6 +26,28 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert url_verdicts(pages.limit(0), rules).count() == 0
 
 
+def test_scores_equal_exact_counts_of_all_sequences(spark):
+    rng = random.Random(4)
+    urls = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789/é", k=60)) for _ in range(2000)]
+    rows = [(u, i, int(i % 3 > 0), int(i % 3 == 0)) for i, u in enumerate(urls)]
+    table = spark.createDataFrame(rows, "url string, _url_key long, accepted long, rejected long")
+    got = {r["_url_key"]: r["score"] for r in log_ratios(table.select("url", "_url_key"), table.drop("url").where("_url_key >= 20")).collect()}
+    seen = [Counter(), Counter()]
+    texts = [b"\0" * 5 + u.encode() for u in urls]
+    for i, text in enumerate(texts[20:], 20):
+        for at in range(5, len(text)):
+            for order in range(6):
+                seen[i % 3 == 0].update([text[at - order:at + 1], (text[at - order:at],)])
+    for i in range(40):
+        total = 0.0
+        for at in range(5, len(texts[i])):
+            chances = [1 / 256, 1 / 256]
+            for order in range(6):
+                chances = [(n[texts[i][at - order:at + 1]] + 2 * p) / (n[(texts[i][at - order:at],)] + 2) for n, p in zip(seen, chances)]
+            total += log(chances[0] / chances[1])
+        assert got[i] == pytest.approx(total / (len(texts[i]) - 5))
+
+
 def test_archives_give_back_every_page(spark):
     pages = spark.createDataFrame([(1, "http://a/é?x=1", "<p>é\r\n\r\n</p>"), (2, None, "<p>é\r\n\r\n</p>"), (3, "http://c", None),
                                    (4, "http://d", ""), (None, "http://e", "alone"), (6, "http://f", "y" * 3_000_000)],

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.benchmark_leaks import leaks
+from stationflow.llm.clustering import clusters
 from stationflow.llm.line_quality import line_quality
 from stationflow.llm.mixing import mixed
 from stationflow.llm.near_copies import near_copies
@@ -14,6 +17,7 @@ from stationflow.llm.quality_model import fit, quality_score
 from stationflow.llm.repeated_lines import repeated_lines
 from stationflow.llm.tables import store
 from stationflow.llm.text import join_rows
+from stationflow.llm.token_alignment import token_alignment
 from stationflow.llm.url_model import url_verdicts
 from stationflow.llm.web_archives import archive, read_archive
 from stationflow.sources.catalog import read_table
@@ -77,3 +81,20 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, with the one to keep."""
     return near_copies(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def align_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary fall together in every document.
+
+    The vocabularies lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, its distance from the centroid, and the sums of these distances."""
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clusters(read_table(spark, data_dir, "embeddings"), k=16, rounds=3).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"), "n_measured")

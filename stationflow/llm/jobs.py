@@ -12,6 +12,7 @@ from stationflow.llm.clustering import clusters
 from stationflow.llm.line_quality import line_quality
 from stationflow.llm.mixing import mixed
 from stationflow.llm.near_copies import near_copies
+from stationflow.llm.page_text import page_texts
 from stationflow.llm.personal_data import personal_data
 from stationflow.llm.quality_model import fit, quality_score
 from stationflow.llm.repeated_lines import repeated_lines
@@ -98,3 +99,8 @@ def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return clusters(read_table(spark, data_dir, "embeddings"), k=16, rounds=3).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"), "n_measured")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other texts around it."""
+    return page_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

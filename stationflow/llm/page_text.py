@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stationflow.llm.tables import brought_together
+from stationflow.llm.tables import brought_together, store
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
@@ -251,7 +251,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    plans = wrappers(rows.select("host", "html")).select("host", _plan("wrapper").alias("plan"))
+    # A stored table has a known size: a small one is sent to the pages, which then needn't be shuffled.
+    plans = store(wrappers(rows.select("host", "html")).select("host", _plan("wrapper").alias("plan")), "page-plans")
     return rows.join(plans, "host", "left").select("page_id", "url", _extract("html", "plan").alias("text"))
 
 

@@ -29,7 +29,7 @@ _LONG_BLANK = re.compile(r"\s{10000}")
 #: Short texts are aligned together, up to this many characters.
 _TOGETHER = 1 << 20
 #: A task forgets its windows once they hold this many tokens.
-_REMEMBERED = 1 << 21
+_REMEMBERED = 5 << 20
 _TOKENS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pair array<long>, times array<int>"
 
 
@@ -70,25 +70,27 @@ class PieceTokens:
 
 
 class Windows:
-    """Aligned windows by their token ids: the groups as text, and the overlapping token pairs."""
+    """Aligned windows by their token ids: the groups as text, and the overlapping token pairs.
+
+    ``numbers`` has every window's number under its two tuples of ids, each packed into 4 bytes an id.
+    """
 
     def __init__(self, first: list[bytes], second: list[bytes]):
         self._first, self._second = list(map(len, first)), list(map(len, second))
-        self._numbers: dict[tuple, int] = {}
+        self.numbers: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
         self.n_groups, self.starts, self.pairs = array("q"), array("q", [0]), array("q")
         self.size = 0
 
-    def number(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        """The number of a window, which is aligned when it is new."""
-        found = self._numbers.get(key)
-        if found is None:
-            found = self._numbers[key] = len(self.groups)
-            self.size += len(key[0]) + len(key[1])
-            self._align(*key)
-        return found
+    def add(self, window: tuple[bytes, bytes]) -> int:
+        """The number of a new window, which is aligned here."""
+        a, b = (memoryview(ids).cast("I").tolist() for ids in window)
+        self._align(a, b)
+        self.size += len(a) + len(b)
+        self.numbers[window] = len(self.groups) - 1
+        return len(self.groups) - 1
 
-    def _align(self, a: tuple[int, ...], b: tuple[int, ...]) -> None:
+    def _align(self, a: list[int], b: list[int]) -> None:
         groups, i, j, from_i, from_j, end_a, end_b = [], 0, 0, 0, 0, self._first[a[0]], self._second[b[0]]
         n_second, link = len(self._second), self.pairs.append
         while True:
@@ -163,10 +165,14 @@ class Aligner:
         a_stop = np.flatnonzero(spaced & (b_end[b_at] == a_end))
         b_stop = b_at[a_stop] + 1
         per_text = np.diff(np.searchsorted(a_stop, a_last, "right"), prepend=0)
-        a_stop, b_stop = (a_stop + 1).tolist(), b_stop.tolist()
-        a, b, number = a.tolist(), b.tolist(), self._windows.number
-        return [number((tuple(a[i:k]), tuple(b[j:m])))
-                for i, k, j, m in zip([0, *a_stop], a_stop, [0, *b_stop], b_stop)], per_text
+        a_stop, b_stop = (4 * a_stop + 4).tolist(), (4 * b_stop).tolist()
+        a, b = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
+        numbers, known, add = [], self._windows.numbers.get, self._windows.add
+        for i, k, j, m in zip([0, *a_stop], a_stop, [0, *b_stop], b_stop):
+            window = a[i:k], b[j:m]
+            number = known(window)
+            numbers.append(add(window) if number is None else number)
+        return numbers, per_text
 
 
 def token_alignment(docs: DataFrame, byte_file: str, piece_file: str, broadcast_pairs: int = 500_000) -> DataFrame:

@@ -21,13 +21,21 @@ def api_requests(spark: SparkSession, data_dir: str, chunk_size: int = P.DEFAULT
     return P.api_requests(read_table(spark, data_dir, "stations"), chunk_size)
 
 
+def _classified(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The folder's polls, parsed and judged once and written below ``root``.  Only unusable ones keep their body."""
+    classified = P.classify_polls(read_table(spark, data_dir, "polls"))
+    slim = classified.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    slim.write.mode("append").parquet(f"{root}/classified")
+    return spark.read.parquet(f"{root}/classified")
+
+
 def ingest_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the landed polls into readings; unusable polls are quarantined with a reason.
 
     The readings are written as a table under ``out_dir`` and returned from there.
     """
     out_dir = out_dir or work_root(spark, "ingest-polls")
-    classified = P.classify_polls(read_table(spark, data_dir, "polls"))
+    classified = _classified(spark, data_dir, out_dir)
     stations = read_table(spark, data_dir, "stations")
     store = WeatherStore(spark, out_dir)
     store.create_tables()
@@ -44,7 +52,7 @@ def poll_to_topic(spark: SparkSession, data_dir: str, topic: str | topic_io.Kafk
     """
     root = work_root(spark, "poll-to-topic")
     topic = topic or f"{root}/topic"
-    classified = P.classify_polls(read_table(spark, data_dir, "polls"))
+    classified = _classified(spark, data_dir, root)
     store = WeatherStore(spark, f"{root}/rejects")
     store.create_tables()
     store.write_quarantine(P.unusable_polls(classified), 0)

@@ -35,7 +35,6 @@ REASON_SHORT = "short response"
 _CURRENT = T.StructType([
     T.StructField(name, T.IntegerType() if name == "weather_code" else T.DoubleType()) for name in API_VARIABLES
 ])
-# from_json with an array schema also accepts a lone object as a one-element array.
 RESPONSE_SCHEMA = T.ArrayType(T.StructType([T.StructField("current", _CURRENT)]))
 
 FETCH_SCHEMA = T.StructType([
@@ -129,21 +128,44 @@ def _reason(status: Column, error: Column, parsed: Column, wanted: Column) -> Co
             .when(F.size(parsed) < wanted, F.lit(REASON_SHORT)))
 
 
+def parse_response(body: Column, element: T.DataType | str) -> Column:
+    """A response as an array of ``element``; NULL unless the body is exactly one JSON array or object.
+
+    A lone object counts as an array of one.  The empty array behind the body shows where it ends.
+    """
+    lone = body.rlike(r"^\s*\{")
+    array = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    schema = f"array<array<{element if isinstance(element, str) else element.simpleString()}>>"
+    both = F.from_json(F.concat(F.lit("["), array, F.lit(",[]]")), schema, {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & (F.size(F.try_element_at(both, F.lit(2))) == 0)
+    return F.when(whole & (~lone | (F.size(both[0]) == 1)), both[0])
+
+
 def classify_polls(polls: DataFrame) -> DataFrame:
-    """Each distinct poll once, with its parsed response and the reason it is unusable (or NULL)."""
-    distinct = polls.dropDuplicates(["poll_id"])
-    parsed = F.from_json(F.col("body"), RESPONSE_SCHEMA)
-    withp = distinct.withColumn("_resp", F.when(F.col("body").isNotNull(), parsed))
+    """Each distinct poll once, with its parsed response and the reason it is unusable (or NULL).
+
+    Write the result out before using it more than once: it parses every response.
+    """
+    body = F.col("body")
+    # Strings such as "NaN" are read as numbers.  The few responses with one are kept untyped as well.
+    untyped = F.when(body.rlike(r'"[+-]?(NaN|INF|Infinity)"'), parse_response(body, "struct<current:variant>"))
+    withp = polls.dropDuplicates(["poll_id"]).withColumns({"_resp": parse_response(body, RESPONSE_SCHEMA.elementType),
+                                                           "_untyped": untyped})
     return withp.withColumn("reason", _reason(F.col("http_status"), F.col("error"), F.col("_resp"),
                                                F.size("station_ids")))
 
 
 def requested_measures(classified: DataFrame) -> DataFrame:
     """One row per poll and requested position, with the poll's ``reason`` and the measures of its response."""
-    rows = classified.select("poll_id", "fetched_at", "reason", "_resp",
+    rows = classified.select("poll_id", "fetched_at", "reason", "_resp", "_untyped",
                              F.posexplode("station_ids").alias("pos", "station_id"))
-    element = F.try_element_at(F.col("_resp"), (F.col("pos") + F.lit(1)).cast("int"))["current"]
-    measures = {API_TO_READING[v]: element[v] for v in API_VARIABLES}
+    element, untyped = (F.try_element_at(F.col(c), (F.col("pos") + F.lit(1)).cast("int"))["current"] for c in ("_resp", "_untyped"))
+
+    def measure(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(untyped, f"$.{name}", "variant"))
+        return F.when(untyped.isNotNull() & (kind == F.lit("STRING")), F.lit(None)).otherwise(element[name])
+
+    measures = {API_TO_READING[v]: measure(v) for v in API_VARIABLES}
     return rows.select("poll_id", F.col("pos").cast("int").alias("pos"), "station_id",
                        F.col("fetched_at").alias("timestamp"), "reason",
                        *[m.alias(name) for name, m in measures.items()])

@@ -85,6 +85,18 @@ def test_latest_per_city_shuffles_one_row_per_city_and_task(spark, small_dir):
     ('{"city":"A","temperature_c":NaN}', "A", "nan", None),
     ('{"city":5,"x":{"city":"q"}}', None, None, "missing_city"),
     ('{"city":"5","temperature_c":1.5}', "5", "1.5", None),
+    ('{"city":"A","extra":[1,NaN]}', "A", None, None),
+    ('{"city":"A","x":{"a":1,"a":2},"temperature_c":2}', "A", "2.0", None),
+    ('{"city":"A","city":"B"}', "B", None, None),
+    ('{"city":"A"}]', None, None, "malformed"),
+    ('{"city":"A"}],[{"city":"B"}', None, None, "malformed"),
+    ('{"city":"A"}}', None, None, "malformed"),
+    ('{"city":"A"},{"city":"B"}]', None, None, "malformed"),
+    ('{"city":NaN}', None, None, "missing_city"),
+    ('{"city":"\\"NaN\\""}', '"NaN"', None, None),
+    ('[{"city":"A"}]', None, None, "malformed"),
+    ("null", None, None, "malformed"),
+    ("", None, None, "malformed"),
 ])
 def test_decoding_is_strict(spark, value, city, temperature, reason):
     rows = spark.createDataFrame([(value,)], "value string").select(F.encode("value", "UTF-8").alias("value"))
@@ -93,6 +105,29 @@ def test_decoding_is_strict(spark, value, city, temperature, reason):
     assert (None if row["temperature_c"] is None else str(row["temperature_c"])) == temperature
 
 
+@pytest.mark.parametrize("body, reason, temperatures", [
+    ('[{"current":{"temperature_2m":1}},{"current":{"temperature_2m":NaN}}]', None, ["1.0", "nan"]),
+    ('[{"current":{"temperature_2m":"NaN"}},{"current":{"temperature_2m":"2"}}]', None, ["None", "None"]),
+    ('[{"current":{"temperature_2m":"Infinity","x":{"temperature_2m":1}}},{"current":{"temperature_2m":NaN}}]', None, ["None", "nan"]),
+    ('[{"current":{"temperature_2m":1}},{}] trailing', "unparsable body", None),
+    ('[{"current":{"temperature_2m":1}},{}],[]', "unparsable body", None),
+    ('[{"current":{"temperature_2m":1}},{}]]', "unparsable body", None),
+    ("[{'current':{'temperature_2m':1}},{}]", "unparsable body", None),
+    ('{"current":{"temperature_2m":1}}', "short response", None),
+    ('{"current":{"temperature_2m":1}},{}', "unparsable body", None),
+    ("null", "unparsable body", None),
+    (None, "unparsable body", None),
+])
+def test_poll_bodies_are_parsed_strictly(spark, body, reason, temperatures):
+    rows = spark.createDataFrame([(1, datetime(2026, 3, 1), [7, 8], 200, body, None)],
+                                 "poll_id long, fetched_at timestamp, station_ids array<long>, http_status int, body string, error string")
+    classified = polls.classify_polls(rows)
+    assert classified.first()["reason"] == reason
+    if temperatures:
+        measured = polls.requested_measures(classified).orderBy("pos").collect()
+        assert [str(r["temperature_c"]) for r in measured] == temperatures
+
+
 def test_message_time_is_utc_in_any_session(spark, small_dir):
     row = _readings(spark, small_dir).limit(1).withColumn("timestamp", F.timestamp_micros(F.lit(1_774_751_400_000_123)))
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")

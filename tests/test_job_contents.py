@@ -65,11 +65,15 @@ def test_export_copies_all_three_tables(spark, small_dir):
 def test_every_statement_runs_and_only_results_are_explained(spark, small_dir):
     statements = {r["completion_id"]: r["sql"] for r in question_jobs.extract_sql(spark, small_dir).collect()}
     ran = question_jobs.run_sql(spark, small_dir).collect()
-    assert {r["completion_id"]: r["sql"] for r in ran} == statements and len(ran) == len(statements)
-    assert all((r["result"] is None) != (r["error"] is None) for r in ran)
-    results = {r["sql"]: r["result"] for r in ran if r["error"] is None}
+    assert {r["sql"] for r in ran} == set(statements.values())
+    assert all((r["row_count"] is None) != (r["error"] is None) and (r["row"] is None) == (not r["row_count"]) for r in ran)
+    rows, counts = {}, {r["sql"]: r["row_count"] for r in ran}
+    for r in sorted((r for r in ran if r["row"]), key=lambda r: r["position"]):
+        rows.setdefault(r["sql"], []).append(r["row"])
+    assert all(len(rows.get(sql, [])) == (n or 0) for sql, n in counts.items())
     prompts = question_jobs.answer_prompts(spark, small_dir).collect()
-    assert prompts and all(any(s in p["prompt"] and t in p["prompt"] for s, t in results.items()) for p in prompts)
+    assert prompts and all(counts[p["sql"]] is not None for p in prompts)
+    assert all(", ".join(rows.get(p["sql"], [])[100 * p["part"]:100 * p["part"] + 100]) in p["prompt"] for p in prompts)
 
 
 def test_every_prompt_is_completed(spark, small_dir):

@@ -59,7 +59,11 @@ def test_answer_chain_runs_with_baseline_models(spark, small_dir):
     out = QJ.answer_questions(spark, small_dir).collect()
     asked = read_table(spark, small_dir, "questions").where(
         F.col("question").isNotNull() & F.col("embedding").isNotNull()).count()
-    assert len(out) == asked
+    parts = {}
+    for r in out:
+        parts.setdefault(r["question_id"], []).append(r["part"])
+    assert len(parts) == read_table(spark, small_dir, "questions").where(F.col("question").isNotNull()).count() >= asked
+    assert all(sorted(p) == list(range(len(p))) for p in parts.values())
     assert all((r["answer"] is not None) or (r["error"] is not None) for r in out)
 
 
@@ -120,6 +124,8 @@ def test_describe_tables_and_prompt_laws(spark, small_dir):
         first, second = (row["prompt"].index("Question: " + examples[e]["question"] + "\nSQLQuery: ")
                          for e in row["example_ids"])
         assert first < second and "current_weather(" in row["prompt"]
+        assert "one PostgreSQL query" in row["prompt"] and "at most 5 rows" in row["prompt"]
+        assert all(s in row["prompt"] for d in described.values() for s in d["sample_rows"])
 
 
 def test_python_encoder_runs_on_executors(spark, small_dir):

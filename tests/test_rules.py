@@ -174,14 +174,28 @@ def test_statements_return_whole_results_in_order(spark, small_dir):
     statements = ["SELECT city FROM current_weather ORDER BY city DESC;", "SELECT * FROM parquet.`/tmp/other`",
                   "WITH a AS (SELECT city FROM current_weather) SELECT count(*) AS n FROM a", "DROP TABLE current_weather",
                   "SELECT reflect('java.lang.System', 'currentTimeMillis') FROM current_weather", "SELECT city FROM current_weather WHERE false"]
-    rows = Q.run_statements(spark, spark.createDataFrame(list(enumerate(statements)), "statement_id long, sql string"), f"{store.root}/results")
-    got = {r["statement_id"]: r for r in rows.collect()}
+    outcome, rows = Q.run_statements(spark, spark.createDataFrame(list(enumerate(statements)), "statement_id long, sql string"), f"{store.root}/results")
+    got = {r["statement_id"]: r for r in outcome.collect()}
+    results = {}
+    for r in rows.orderBy("statement_id", "position").collect():
+        results.setdefault(r["statement_id"], []).append((r["position"], json.loads(r["row"])))
     cities = sorted((r["city"] for r in store.current().collect()), key=lambda c: c.encode(), reverse=True)
-    assert len(cities) == got[0]["row_count"]
-    assert [r["city"] for r in json.loads(got[0]["result"])] == cities
-    assert json.loads(got[2]["result"]) == [{"n": len(cities)}]
-    assert all(got[i]["error"].startswith("refused") and got[i]["result"] is None for i in (1, 3, 4))
-    assert (got[5]["row_count"], got[5]["result"]) == (0, "[]")
+    assert results == {0: [(i, {"city": c}) for i, c in enumerate(cities)], 2: [(0, {"n": len(cities)})]}
+    assert all(got[i]["error"].startswith("refused") and got[i]["row_count"] is None for i in (1, 3, 4))
+    assert [got[i]["row_count"] for i in (0, 2, 5)] == [len(cities), 1, 0]
+
+
+def test_a_long_result_is_passed_on_in_full(spark, small_dir):
+    store = _views(spark, small_dir)
+    sql = "SELECT id, city FROM weather_history ORDER BY id"
+    outcome, rows = Q.run_statements(spark, spark.createDataFrame([(1, sql), (2, "SELECT city FROM current_weather WHERE false")],
+                                                                  "statement_id long, sql string"), f"{store.root}/results")
+    asked = outcome.withColumns({"question_id": F.col("statement_id"), "question": F.lit("Et hier ?"), "sql": F.lit(sql)})
+    parts = Q.answer_prompts(asked, rows, part_rows=7).orderBy("question_id", "part").collect()
+    want = [{"id": r["id"], "city": r["city"]} for r in store.history().orderBy("id").collect()]
+    told = [json.loads(p["prompt"].split("SQLResult", 1)[1].split(": ", 1)[1].removesuffix("\nAnswer:")) for p in parts]
+    assert [r for part in told[:-1] for r in part] == want and told[-1] == []
+    assert all(len(part) <= 7 for part in told) and [p["part"] for p in parts] == [*range(-(-len(want) // 7)), 0]
 
 
 def test_a_failing_model_is_reported_for_every_question(spark, small_dir):

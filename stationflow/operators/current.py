@@ -35,17 +35,3 @@ def keyed_current_rows(df: DataFrame, order_col: str = "id") -> DataFrame:
     """Like :func:`current_rows`, keeping the arrival order as ``seq`` for later upserts."""
     latest = enrich(latest_per_city(df, order_col))
     return latest.select(*CURRENT_COLUMNS, F.col(order_col).cast("long").alias("seq"))
-
-
-def upsert_current(previous: DataFrame | None, batch_current: DataFrame) -> DataFrame:
-    """Apply a batch of keyed current rows on top of an earlier keyed current table.
-
-    Both sides carry ``seq``; per city the row with the largest ``seq`` wins,
-    NULL measures included.  ``previous`` holds one row per city and the batch
-    at most one, so the union is at most twice the number of cities.
-    """
-    batch_current = batch_current.select(*CURRENT_COLUMNS, "seq")
-    if previous is None:
-        return batch_current
-    both = previous.select(*CURRENT_COLUMNS, "seq").unionByName(batch_current)
-    return latest_per_city(both, "seq")

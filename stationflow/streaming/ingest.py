@@ -2,10 +2,9 @@
 
 The streaming plan itself is stateless (decode and enrich are projections);
 each micro-batch is fanned out to the stored tables in ``foreachBatch`` with
-distributed writes only.  Every write of batch ``N`` is idempotent — dynamic
-partition overwrite keyed by ``batch_id`` for the logs, snapshot version
-``N`` for the current table — so a batch replayed after a failure or a
-restart from the checkpoint replaces its own output instead of doubling it.
+distributed writes only.  Every write of batch ``N`` replaces that batch's own
+partitions, so a batch replayed after a failure or a restart from the
+checkpoint never doubles its output.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.operators.current import keyed_current_rows
+from stationflow.operators.current import keyed_current_rows, latest_per_city
 from stationflow.operators.enrich import enrich
 from stationflow.operators.timeutil import RETENTION_HOURS
 from stationflow.schemas import DERIVED_COLUMNS, RAW_COLUMNS
@@ -68,7 +67,7 @@ class FanoutWriter:
                 raise RuntimeError(f"injected failure in batch {batch_id}")
             self.store.append_alerts(enriched, batch_id)
             self.store.upsert_current(keyed_current_rows(valid, "seq"), batch_id)
-            self.store.apply_retention(self.as_of, batch_id, self.retention_hours)
+            self.store.apply_retention(self.as_of, self.retention_hours)
         finally:
             split.unpersist()
 
@@ -111,26 +110,20 @@ def latest_per_city_stream(messages: DataFrame) -> DataFrame:
                          F.col("m.alert_level").alias("alert_level"))
 
 
-class SnapshotWriter:
-    """``foreachBatch`` callback that writes a complete-mode result as version ``batch_id``."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("version", F.lit(int(batch_id)).cast("long"))
+def start_latest(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep :func:`latest_per_city_stream` below ``path``.  A batch writes only the cities that it changed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
-
+         .partitionBy("batch_id").parquet(path))
 
-def start_latest(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
-    return (latest_per_city_stream(messages).writeStream.outputMode("complete")
-            .foreachBatch(SnapshotWriter(path)).option("checkpointLocation", checkpoint)
+    return (latest_per_city_stream(messages).writeStream.outputMode("update")
+            .foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    top = df.agg(F.max("version").alias("v")).first()["v"]
-    return df.where(F.col("version") == F.lit(top)).drop("version")
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest row of every city among those that the batches wrote."""
+    schema = "city string, seq long, timestamp timestamp, alert_level string, batch_id long"
+    return latest_per_city(spark.read.schema(schema).parquet(path), "seq").drop("batch_id")

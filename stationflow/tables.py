@@ -1,39 +1,31 @@
-"""The three stored weather tables on plain Parquet.
-
-Layout under one root folder:
-
-``current_weather/version=<batch>``
-    Full current-conditions snapshots, one row per city.  Snapshot ``N`` is
-    written from the last committed snapshot before ``N`` plus batch ``N``, so
-    no write ever overwrites what it reads.  Readers take the newest committed
-    version.
-``weather_history/event_date=<day>/batch_id=<batch>``
-``weather_alerts/event_date=<day>/batch_id=<batch>``
-    Append-only logs.  Writes use dynamic partition overwrite, so replaying a
-    batch replaces that batch's own output instead of adding rows twice.
-``quarantine/batch_id=<batch>``
+"""The stored weather tables: partitioned Parquet tables of the session's catalog.
+
+``current_weather`` (by ``batch_id``)
+    What each batch changed: one row per city of the batch, with its arrival order.  Readers pick
+    the newest row of every city.  :meth:`WeatherStore.compact_current` joins old batches.
+``weather_history``, ``weather_alerts`` (by ``event_date``, ``batch_id``)
+    Logs.  Retention takes expired days out of the table.
+``quarantine`` (by ``batch_id``)
     Rejected input rows with a reason.
-``_commits``, ``_retention``
-    Small append-only logs: committed snapshot versions, and retention
-    cutoffs.  Retention is a recorded cutoff: readers drop rows older than the
-    newest cutoff, and whole days before it are pruned by partition filter
-    before any file is opened.  Nothing is rewritten in place and the library
-    never deletes files it did not create in the same run.
-
-All writes go through Spark's own writers; the folder may live on any
-filesystem the cluster shares.
+
+A batch overwrites only its own partitions, so replaying it replaces its output instead of adding rows
+twice.  The tables are external: dropping a partition takes its rows out of the table at once but
+leaves the files, which the owner of the folder may clear away.  With a persistent metastore, tables
+and partitions outlive the session.  With an in-memory catalog, :meth:`WeatherStore.create_tables`
+finds them in the folder again, expired days included until retention next runs.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+import re
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stationflow.operators.current import upsert_current
-from stationflow.operators.timeutil import RETENTION_HOURS, cutoff as cutoff_of, ts_lit
+from stationflow.operators.current import latest_per_city
+from stationflow.operators.timeutil import RETENTION_HOURS, cutoff as cutoff_of, ts_lit, utc_day
 from stationflow.schemas import ALERT_COLUMNS, CURRENT_COLUMNS, HISTORY_COLUMNS
 
 CURRENT = "current_weather"
@@ -41,37 +33,16 @@ HISTORY = "weather_history"
 ALERTS = "weather_alerts"
 QUARANTINE = "quarantine"
 
-_CURRENT_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
-    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("temperature_c", T.DoubleType()),
-    T.StructField("temperature_f", T.DoubleType()), T.StructField("humidity_pct", T.DoubleType()),
-    T.StructField("apparent_temperature_c", T.DoubleType()),
-    T.StructField("apparent_temperature_f", T.DoubleType()),
-    T.StructField("precipitation_mm", T.DoubleType()), T.StructField("wind_speed_kmh", T.DoubleType()),
-    T.StructField("wind_speed_mph", T.DoubleType()), T.StructField("wind_gusts_kmh", T.DoubleType()),
-    T.StructField("wind_gusts_mph", T.DoubleType()), T.StructField("pressure_hpa", T.DoubleType()),
-    T.StructField("weather_code", T.IntegerType()), T.StructField("weather_description", T.StringType()),
-    T.StructField("alert_level", T.StringType()),
-])
-# Stored snapshots also keep the arrival order of each row and their version.
-_CURRENT_STORED = T.StructType(list(_CURRENT_SCHEMA.fields) + [T.StructField("seq", T.LongType()),
-                                                               T.StructField("version", T.LongType())])
-_HISTORY_SCHEMA = T.StructType([T.StructField("id", T.LongType())] + list(_CURRENT_SCHEMA.fields))
-_ALERT_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("city", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("alert_level", T.StringType()),
-    T.StructField("alert_message", T.StringType()),
-])
-_LOG_PARTITIONS = [T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
-_COMMITS_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                                T.StructField("committed_at", T.TimestampType())])
-_RETENTION_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                                  T.StructField("cutoff", T.TimestampType())])
-_QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("source_id", T.LongType()), T.StructField("raw", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType()),
-])
+_CURRENT_TYPES = {"city": "string", "country": "string", "timestamp": "timestamp", "weather_code": "int",
+                  "weather_description": "string", "alert_level": "string"}
+_CURRENT_SCHEMA = ", ".join(f"`{name}` {_CURRENT_TYPES.get(name, 'double')}" for name in CURRENT_COLUMNS)
+_TABLES = {
+    CURRENT: (f"{_CURRENT_SCHEMA}, seq long", ["batch_id"]),
+    HISTORY: (f"id long, {_CURRENT_SCHEMA}", ["event_date", "batch_id"]),
+    ALERTS: ("id long, city string, `timestamp` timestamp, alert_level string, alert_message string", ["event_date", "batch_id"]),
+    QUARANTINE: ("source_id long, raw string, reason string", ["batch_id"]),
+}
+_PARTITION_TYPES = {"event_date": "date", "batch_id": "long"}
 
 
 def retained(rows: DataFrame, as_of, hours: int = RETENTION_HOURS) -> DataFrame:
@@ -80,104 +51,54 @@ def retained(rows: DataFrame, as_of, hours: int = RETENTION_HOURS) -> DataFrame:
 
 
 class WeatherStore:
-    """Current, history, alert and quarantine tables under one root folder."""
+    """Current, history, alert and quarantine tables in one database, with their files below ``root``.
+
+    The database is named after the last folder of ``root`` unless ``database`` is given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit and retention logs are read once per store object and then
-        # kept up to date by this object's own writes.
-        self._versions: set[int] | None = None
-        self._cutoff: datetime | None = None
-        self._cutoff_loaded = False
-
-    # -- paths and creation ---------------------------------------------------
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        self.database = database or re.sub(r"\W", "_", "_".join(self.root.split("/")[-2:])).lower()
 
     def create_tables(self) -> None:
-        """Create every table folder with its schema if it does not exist yet."""
-        log_schema = T.StructType(list(_HISTORY_SCHEMA.fields) + _LOG_PARTITIONS)
-        alert_schema = T.StructType(list(_ALERT_SCHEMA.fields) + _LOG_PARTITIONS)
-        fresh = not self._exists("_commits")
-        for table, schema, parts in [
-            (HISTORY, log_schema, ["event_date", "batch_id"]),
-            (ALERTS, alert_schema, ["event_date", "batch_id"]),
-            (QUARANTINE, _QUARANTINE_SCHEMA, ["batch_id"]),
-            (CURRENT, _CURRENT_STORED, ["version"]),
-            ("_retention", _RETENTION_SCHEMA, []),
-            ("_commits", _COMMITS_SCHEMA, []),
-        ]:
-            if self._exists(table):
+        """Create every table that the catalog doesn't have yet, with the rows that its folder already holds."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/database'")
+        for table, (columns, partitions) in _TABLES.items():
+            if self.spark.catalog.tableExists(self._name(table)):
                 continue
-            writer = self._empty(schema).write.mode("append")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(self.path(table))
-        if fresh:
-            # A new store has no commits and no retention cutoff yet.
-            self._versions = set()
-            self._cutoff, self._cutoff_loaded = None, True
+            by = ", ".join(f"{p} {_PARTITION_TYPES[p]}" for p in partitions)
+            # Overwriting replaces only partitions that get new rows.
+            self.spark.sql(f"CREATE TABLE {self._name(table)} ({columns}, {by}) USING parquet "
+                           f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partitions)}) LOCATION '{self.root}/{table}'")
+            if self._has_folder(table):
+                self.spark.sql(f"MSCK REPAIR TABLE {self._name(table)}")
+
+    def _has_folder(self, table: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def _name(self, table: str) -> str:
+        return f"`{self.database}`.{table}"
+
+    def table(self, name: str) -> DataFrame:
+        """A stored table with all its columns."""
+        return self.spark.table(self._name(name))
 
     # -- reading --------------------------------------------------------------
 
-    def _committed(self) -> set[int]:
-        if self._versions is None:
-            rows = self.spark.read.schema(_COMMITS_SCHEMA).parquet(self.path("_commits")).select(
-                "version").distinct().collect()
-            self._versions = {r["version"] for r in rows if r["version"] is not None}
-        return self._versions
-
-    def committed_version(self) -> int | None:
-        versions = self._committed()
-        return max(versions) if versions else None
-
-    def retention_cutoff(self) -> datetime | None:
-        if not self._cutoff_loaded:
-            row = self.spark.read.schema(_RETENTION_SCHEMA).parquet(self.path("_retention")).agg(
-                F.unix_micros(F.max("cutoff")).alias("c")).first()
-            if row is not None and row["c"] is not None:
-                self._cutoff = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=row["c"])
-            self._cutoff_loaded = True
-        return self._cutoff
-
-    def current(self, version: int | None = None, with_seq: bool = False) -> DataFrame:
-        """The newest committed snapshot (or an explicit version)."""
-        version = self.committed_version() if version is None else version
-        df = self.spark.read.schema(_CURRENT_STORED).parquet(self.path(CURRENT))
-        cols = CURRENT_COLUMNS + (["seq"] if with_seq else [])
-        if version is None:
-            return df.limit(0).select(*cols)
-        return df.where(F.col("version") == F.lit(version)).select(*cols)
-
-    def _log(self, table: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-        full = T.StructType(list(schema.fields) + _LOG_PARTITIONS)
-        df = self.spark.read.schema(full).parquet(self.path(table))
-        cut = self.retention_cutoff()
-        if cut is not None:
-            # One spare day keeps the pruning right whatever the session time zone.
-            day = F.lit(cut.date() - timedelta(days=1))
-            df = df.where(F.col("event_date").isNull() | (F.col("event_date") >= day))
-            df = df.where(F.col("timestamp").isNull() | (F.col("timestamp") >= ts_lit(cut)))
-        return df.select(*columns)
+    def current(self) -> DataFrame:
+        """The newest row of every city."""
+        return latest_per_city(self.table(CURRENT), "seq").select(*CURRENT_COLUMNS)
 
     def history(self) -> DataFrame:
-        return self._log(HISTORY, _HISTORY_SCHEMA, HISTORY_COLUMNS)
+        return self.table(HISTORY).select(*HISTORY_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        return self._log(ALERTS, _ALERT_SCHEMA, ALERT_COLUMNS)
+        return self.table(ALERTS).select(*ALERT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(_QUARANTINE_SCHEMA).parquet(self.path(QUARANTINE))
+        return self.table(QUARANTINE)
 
     def register_views(self) -> None:
         """Expose the three tables to ``spark.sql`` under their table names."""
@@ -187,24 +108,33 @@ class WeatherStore:
 
     # -- writing --------------------------------------------------------------
 
-    @staticmethod
-    def _with_log_partitions(df: DataFrame, batch_id: int) -> DataFrame:
-        return df.withColumns({"event_date": F.to_date("timestamp"), "batch_id": F.lit(int(batch_id)).cast("long")})
+    def _partitions(self, table: str) -> list[dict[str, str]]:
+        """The partitions of a table, from the catalog."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").toLocalIterator()
+        return [dict(part.split("=", 1) for part in row[0].split("/")) for row in rows]
+
+    def _next_batch(self, table: str) -> int:
+        return 1 + max((int(p["batch_id"]) for p in self._partitions(table)), default=0)
 
-    def _write_log(self, df: DataFrame, table: str, batch_id: int | None, spread: bool) -> None:
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Replace what ``batch_id`` wrote before in the partitions that ``rows`` fall into."""
+        (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*self.table(table).columns)
+         .write.insertInto(self._name(table), overwrite=True))
+
+    def _append(self, rows: DataFrame, table: str, batch_id: int | None, spread: bool) -> None:
         if batch_id is None:
-            # A new batch takes only rows whose id no earlier batch has stored.
-            stored = self.spark.read.schema("id long, batch_id long").parquet(self.path(table))
-            batch_id = 1 + (stored.agg(F.max("batch_id")).first()[0] or 0)
-            df = df.join(stored.select("id"), "id", "left_anti").select(*df.columns)
-        out = self._with_log_partitions(df, batch_id)
+            batch_id = self._next_batch(table)
+            ids = rows.agg(F.min("id"), F.max("id")).first() if batch_id > 1 else (None, None)
+            if ids[0] is not None:
+                # Files are sorted by id, so only those that overlap the new ids are read.
+                stored = self.table(table).where(F.col("id").between(*ids)).select("id")
+                rows = rows.join(stored, "id", "left_anti")
+        out = rows.withColumn("event_date", utc_day(F.col("timestamp")))
         if spread:
             # Balanced tasks that each cover few days, so files stay few and large;
             # the unique id splits even a day that holds a third of all rows.
             out = out.repartitionByRange("event_date", "id")
-        (out.sortWithinPartitions("event_date", "city", "timestamp")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id").parquet(self.path(table)))
+        self._write(out.sortWithinPartitions("event_date", "id"), table, batch_id)
 
     def append_history(self, enriched: DataFrame, batch_id: int | None, spread: bool = False) -> None:
         """Append enriched rows with a non-NULL city; ``id`` must already be set.
@@ -212,8 +142,7 @@ class WeatherStore:
         A given ``batch_id`` replaces what that batch wrote before, as a replayed micro-batch
         must.  Without one, rows with an id that is already stored are skipped.
         """
-        rows = enriched.where(F.col("city").isNotNull()).select(*HISTORY_COLUMNS)
-        self._write_log(rows, HISTORY, batch_id, spread)
+        self._append(enriched.where(F.col("city").isNotNull()).select(*HISTORY_COLUMNS), HISTORY, batch_id, spread)
 
     def append_alerts(self, enriched: DataFrame, batch_id: int | None, spread: bool = False) -> None:
         """Append rows that are not normal and carry a message."""
@@ -222,45 +151,60 @@ class WeatherStore:
             & F.col("alert_level").isin("advisory", "warning", "severe")
             & (F.coalesce(F.col("alert_message"), F.lit("")) != F.lit(""))
         ).select(*ALERT_COLUMNS)
-        self._write_log(rows, ALERTS, batch_id, spread)
+        self._append(rows, ALERTS, batch_id, spread)
 
     def upsert_current(self, batch_current: DataFrame, batch_id: int | None) -> None:
-        """Write snapshot ``batch_id`` = last committed snapshot before it + the batch, then commit.
+        """Store the cities of a batch; other cities stay as they are.
 
         ``batch_current`` carries the 19 current columns and ``seq``
         (see :func:`stationflow.operators.current.keyed_current_rows`).
         """
-        if batch_id is None:
-            batch_id = 1 + max(self._committed(), default=0)
-        previous_version = self._version_before(batch_id)
-        previous = None if previous_version is None else self.current(previous_version, with_seq=True)
-        merged = upsert_current(previous, batch_current).withColumn("version", F.lit(int(batch_id)).cast("long"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path(CURRENT)))
-        self._commit(batch_id)
-
-    def _version_before(self, batch_id: int) -> int | None:
-        earlier = [v for v in self._committed() if v < batch_id]
-        return max(earlier) if earlier else None
-
-    def _commit(self, version: int) -> None:
-        row = self.spark.range(1).select(F.lit(int(version)).cast("long").alias("version"),
-                                         F.current_timestamp().alias("committed_at"))
-        row.coalesce(1).write.mode("append").parquet(self.path("_commits"))
-        self._committed().add(int(version))
-
-    def apply_retention(self, as_of, batch_id: int = 0, hours: int = RETENTION_HOURS) -> None:
-        """Record the cutoff ``as_of - hours``; older history and alert rows stop being visible."""
+        self._write(batch_current, CURRENT, self._next_batch(CURRENT) if batch_id is None else batch_id)
+
+    def compact_current(self) -> None:
+        """Join all batches of the current table into the newest one, so that readers open fewer files."""
+        batches = sorted(int(p["batch_id"]) for p in self._partitions(CURRENT))
+        if len(batches) > 1:
+            folder = f"{self.root}/compacted/{uuid.uuid4().hex[:12]}"
+            latest_per_city(self.table(CURRENT), "seq").drop("batch_id").write.parquet(folder)
+            self._move(CURRENT, f"batch_id={batches[-1]}", folder)
+            self._drop(CURRENT, [f"batch_id={b}" for b in batches[:-1]])
+
+    def apply_retention(self, as_of, hours: int = RETENTION_HOURS) -> None:
+        """Take history and alert rows older than ``as_of - hours`` out of their tables.
+
+        Expired days are dropped.  If the day of the cutoff has expired rows, its others are written
+        to a new folder that takes the old one's place.
+        """
         cut = cutoff_of(as_of, hours)
-        row = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"),
-                                         ts_lit(cut).alias("cutoff"))
-        row.coalesce(1).write.mode("append").parquet(self.path("_retention"))
-        current = self.retention_cutoff()
-        self._cutoff = cut if current is None or cut > current else current
+        for table in (HISTORY, ALERTS):
+            dated = [(date.fromisoformat(p["event_date"]), p) for p in self._partitions(table) if not p["event_date"].startswith("__")]
+            self._drop(table, [f"event_date='{day}', batch_id={p['batch_id']}" for day, p in dated if day < cut.date()])
+            if any(day == cut.date() for day, _ in dated):
+                self._trim_day(table, cut)
+
+    def _trim_day(self, table: str, cut) -> None:
+        day = cut.date().isoformat()
+        rows = self.table(table).where(F.col("event_date") == F.lit(cut.date()))
+        touched = [r[0] for r in rows.where(F.col("timestamp") < ts_lit(cut)).select("batch_id").distinct().collect()]
+        if touched:
+            folder = f"{self.root}/retained/{uuid.uuid4().hex[:12]}"
+            kept = rows.where(F.col("batch_id").isin(touched) & (F.col("timestamp") >= ts_lit(cut))).drop("event_date")
+            kept.write.partitionBy("batch_id").parquet(folder)
+            left = {r[0] for r in kept.select("batch_id").distinct().collect()}
+            for batch in left:
+                self._move(table, f"event_date='{day}', batch_id={batch}", f"{folder}/batch_id={batch}")
+            self._drop(table, [f"event_date='{day}', batch_id={b}" for b in touched if b not in left])
+
+    def _move(self, table: str, partition: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(table)} PARTITION ({partition}) SET LOCATION '{folder}'")
+
+    def _drop(self, table: str, partitions: list[str]) -> None:
+        if partitions:
+            dropped = ", ".join(f"PARTITION ({p})" for p in partitions)
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {dropped}")
 
     def write_quarantine(self, rejects: DataFrame, batch_id: int) -> None:
         """Rows set aside with ``source_id``, ``raw`` text and ``reason``."""
-        out = rejects.select(F.col("source_id").cast("long"), F.col("raw").cast("string"),
-                             F.col("reason").cast("string")).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(QUARANTINE)))
+        self._write(rejects.select(F.col("source_id").cast("long"), F.col("raw").cast("string"), F.col("reason").cast("string")),
+                    QUARANTINE, batch_id)

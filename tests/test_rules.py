@@ -68,7 +68,7 @@ def test_second_upsert_keeps_the_first_ones_cities(spark, small_dir):
 def test_backfill_stores_no_expired_rows(spark, small_dir):
     store = WeatherStore(spark, work_root(spark))
     tables_jobs.backfill_tables(spark, small_dir, store=store)
-    assert spark.read.parquet(store.path(HISTORY)).count() == store.history().count() > 0
+    assert spark.read.parquet(f"{store.root}/{HISTORY}").count() == store.history().count() > 0
 
 
 def test_latest_per_city_shuffles_one_row_per_city_and_task(spark, small_dir):

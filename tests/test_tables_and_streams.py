@@ -53,6 +53,28 @@ def test_append_twice_and_retention_are_idempotent(spark, small_dir):
     expected = readings.where(F.col("timestamp").isNull() |
                               (F.col("timestamp") >= F.lit(as_of) - F.expr("INTERVAL 24 HOURS"))).count()
     assert kept == expected and cutoff is not None
+    # The stored table itself has no expired row, and a new catalog finds its files again.
+    plain = spark.table(f"{store.database}.weather_history").where(F.col("timestamp") < F.lit(as_of) - F.expr("INTERVAL 24 HOURS"))
+    assert plain.count() == 0
+    again = WeatherStore(spark, store.root, database=f"{store.database}_again")
+    again.create_tables()
+    assert again.history().count() == readings.count()
+
+
+def test_batches_write_only_their_cities_and_can_be_joined(spark):
+    store = WeatherStore(spark, work_root(spark, "test-compact"))
+    store.create_tables()
+    row = spark.range(1).select(F.lit("A").alias("city"), *[F.lit(None).cast(t).alias(c) for c, t in
+                                                          ((f.name, f.dataType) for f in store.table("current_weather").schema)
+                                                          if c not in ("city", "seq", "batch_id")])
+    for batch, city, seq in [(0, "A", 1), (1, "B", 2), (2, "A", 3), (3, "A", 2)]:
+        store.upsert_current(row.withColumn("city", F.lit(city)).withColumn("seq", F.lit(seq).cast("long")), batch)
+    assert store.table("current_weather").count() == 4
+    for _ in range(2):
+        assert {r["city"] for r in store.current().collect()} == {"A", "B"} and store.current().count() == 2
+        assert store.table("current_weather").agg(F.max("seq")).first()[0] == 3
+        store.compact_current()
+    assert {(r["city"], r["seq"]) for r in store.table("current_weather").collect()} == {("A", 3), ("B", 2)}
 
 
 def test_encode_then_decode_gives_back_the_readings(spark, data_dir):
@@ -94,8 +116,11 @@ def test_stream_runs_equal_the_batch_result(spark, small_dir):
                                (F.col("timestamp") >= F.lit(as_of) - F.expr("INTERVAL 24 HOURS")))
                         .select(*HISTORY_COLUMNS))
     assert _same(M.stream_fanout(spark, small_dir, as_of=as_of, files=3).select(*HISTORY_COLUMNS), expected_history)
-    assert _same(M.stream_recovery(spark, small_dir, as_of=as_of, files=4, fail_in_batch=1)
+    stores = [WeatherStore(spark, work_root(spark, "test-recovery")) for _ in range(2)]
+    assert _same(M.stream_recovery(spark, small_dir, as_of=as_of, files=4, fail_in_batch=1, store=stores[0])
                  .select(*HISTORY_COLUMNS), expected_history)
+    M.stream_fanout(spark, small_dir, as_of=as_of, files=2, store=stores[1])
+    assert _same(stores[0].current(), stores[1].current()) and _same(stores[0].alerts(), stores[1].alerts())
     latest = keyed_current_rows(valid, "seq")
     assert _same(M.stream_ingest(spark, small_dir, as_of=as_of, files=3).select(*CURRENT_COLUMNS),
                  latest.select(*CURRENT_COLUMNS))

@@ -1,17 +1,14 @@
 """Nearest-neighbour retrieval of examples (or named queries) for a table of questions.
 
-Exact search: the reference set (few-shot examples, a catalog of named
-queries) is small and its size is checked before it is shipped to the
-executors as one broadcast matrix; each task then scores its batch of
-questions against it with numpy, in doubles, and keeps the ``k`` best per
-question.  No join pairs questions with references, so nothing grows with
-``questions x references`` beyond one task's batch.
-
-Approximate search, for reference sets too large to broadcast: an
-inverted-file index.  Spark ML's k-means clusters the references; each
-question probes its few nearest clusters through an equi-join on the cluster
-id, the true squared distances of those candidates are computed, and a
-per-question ``row_number`` limit keeps the ``k`` best.
+Exact search: questions and references are cut into blocks of bounded size.  Every
+block of questions meets every block of references in a task of its own, which
+scores them with numpy, in doubles, and keeps the ``k`` best per question.  Both
+sides stay distributed, however many references there are.
+
+Approximate search, for large reference sets: an inverted-file index.  Spark ML's
+k-means clusters the references; each question probes its few nearest clusters
+through an equi-join on the cluster id, the true squared distances of those
+candidates are computed, and a per-question ``row_number`` limit keeps the ``k`` best.
 """
 
 from __future__ import annotations
@@ -23,96 +20,68 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest reference set shipped to every task (rows x dimensions doubles).
-MAX_BROADCAST_VALUES = 50_000_000
-# References scored at a time per question, to bound the working memory of a task.
-_CHUNK_ROWS = 8192
-
-
-class ReferenceSetTooLarge(ValueError):
-    pass
-
-
-def _reference_matrix(refs: DataFrame, key_col: str, vec_col: str, max_values: int):
-    """Collect a size-checked reference set as (keys, matrix), sorted by key."""
-    stats = refs.where(F.col(vec_col).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size(vec_col)).alias("d")).first()
-    n, d = stats["n"], stats["d"] or 0
-    if n * d > max_values:
-        raise ReferenceSetTooLarge(f"{n} reference vectors of {d} values exceed the broadcast bound")
-    rows = refs.where(F.col(vec_col).isNotNull()).select(key_col, vec_col).orderBy(key_col).collect()
-    keys = [r[0] for r in rows]
-    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), d)
-    return keys, matrix
+# Values (rows x dimensions) of the references in a block, and of the k-means centres sent to every task.
+BLOCK_VALUES = 4_000_000
+CENTRE_VALUES = 50_000_000
 
 
 def nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "question_id",
             query_vec: str = "embedding", ref_key: str = "example_id", ref_vec: str = "embedding",
-            max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+            block_values: int = BLOCK_VALUES, block_queries: int = 10_000) -> DataFrame:
     """For every query with a vector, the ``k`` references of smallest squared distance.
 
-    References are shipped to the tasks in blocks of about ``max_broadcast_values`` values; with
-    several blocks, the best ``k`` of each are merged.  Ties go to the smaller reference key.
-    Returns ``query_id, rank, ref_key, distance``; a query gets fewer than ``k`` rows only when
-    there are fewer references.
+    Ties go to the smaller reference key.  Returns ``query_id, rank, ref_key, distance``; a query gets
+    fewer than ``k`` rows only when there are fewer references.
     """
     values = refs.agg(F.sum(F.size(ref_vec).cast("long"))).first()[0] or 0
-    blocks = 1 + values // max_broadcast_values
-    best = None
-    for block in range(blocks):
-        part = refs if blocks == 1 else refs.where(F.pmod(F.xxhash64(ref_key), F.lit(blocks)) == block)
-        found = _nearest_of_block(queries, part, int(k), query_id, query_vec, ref_key, ref_vec)
-        best = found if best is None else best.unionByName(found)
-    if blocks == 1:
-        return best
-    order = Window.partitionBy(query_id).orderBy("distance", ref_key)
-    return best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-
-
-def _nearest_of_block(queries: DataFrame, refs: DataFrame, k: int, query_id: str, query_vec: str, ref_key: str,
-                      ref_vec: str) -> DataFrame:
-    keys, matrix = _reference_matrix(refs, ref_key, ref_vec, 2 * MAX_BROADCAST_VALUES)
-    shipped = queries.sparkSession.sparkContext.broadcast((keys, matrix))
-    out_schema = T.StructType([
-        T.StructField(query_id, queries.schema[query_id].dataType), T.StructField("rank", T.IntegerType()),
-        T.StructField(ref_key, refs.schema[ref_key].dataType), T.StructField("distance", T.DoubleType()),
-    ])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ref_keys, ref_m = shipped.value
-        order_keys = np.arange(len(ref_keys))  # references are sorted by key already
-        for pdf in batches:
-            rows = []
-            for qid, vec in zip(pdf[query_id], pdf[query_vec]):
-                if vec is None or len(ref_keys) == 0:
-                    continue
-                q = np.asarray(vec, dtype=np.float64)
-                dist = np.empty(len(ref_keys), dtype=np.float64)
-                for lo in range(0, len(ref_keys), _CHUNK_ROWS):
-                    diff = ref_m[lo:lo + _CHUNK_ROWS] - q
-                    dist[lo:lo + _CHUNK_ROWS] = np.einsum("ij,ij->i", diff, diff)
-                best = np.lexsort((order_keys, dist))[:k]
-                for rank, idx in enumerate(best, start=1):
-                    rows.append((qid, rank, ref_keys[idx], float(dist[idx])))
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    return queries.where(F.col(query_vec).isNotNull()).select(query_id, query_vec).mapInPandas(score, out_schema)
+    blocks = 1 + values // block_values
+    parts = 1 + queries.count() // block_queries
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    asked = queries.where(F.col(query_vec).isNotNull()).select(
+        F.col(query_id).alias("_query"), F.col(query_vec).alias("_vector"), F.pmod(F.xxhash64(query_id), F.lit(parts)).alias("_part"),
+        every(blocks).alias("_block"))
+    known = refs.where(F.col(ref_vec).isNotNull()).select(
+        F.col(ref_key).alias("_key"), F.col(ref_vec).alias("_vector"), F.pmod(F.xxhash64(ref_key), F.lit(blocks)).alias("_block"),
+        every(parts).alias("_part"))
+
+    def score(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or others.empty:
+            return pd.DataFrame({"_query": [], "_key": [], "distance": []})
+        others = others.sort_values("_key")
+        matrix, keys = np.array(others["_vector"].tolist(), float), others["_key"].to_numpy()
+        best, distances = [], []
+        for vector in some["_vector"]:
+            difference = matrix - np.asarray(vector, float)
+            distance = np.einsum("ij,ij->i", difference, difference)
+            best.append(np.argsort(distance, kind="stable")[:k])
+            distances.append(distance[best[-1]])
+        return pd.DataFrame({"_query": some["_query"].repeat(len(best[0])).to_numpy(), "_key": keys[np.concatenate(best)],
+                             "distance": np.concatenate(distances)})
+
+    types = T.StructType([T.StructField("_query", queries.schema[query_id].dataType),
+                          T.StructField("_key", refs.schema[ref_key].dataType), T.StructField("distance", T.DoubleType())])
+    found = asked.groupBy("_part", "_block").cogroup(known.groupBy("_part", "_block")).applyInPandas(score, types)
+    order = Window.partitionBy("_query").orderBy("distance", "_key")
+    return (found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select(F.col("_query").alias(query_id), "rank", F.col("_key").alias(ref_key), "distance"))
 
 
 def approx_nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str = "question_id",
                    query_vec: str = "embedding", ref_key: str = "example_id", ref_vec: str = "embedding",
-                   n_clusters: int | None = None, n_probe: int = 3, seed: int = 17,
-                   max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+                   n_clusters: int | None = None, n_probe: int = 3, seed: int = 17) -> DataFrame:
     """Approximate ``k`` nearest references per query with an inverted-file search.
 
     References are clustered with Spark ML's distributed k-means (``n_clusters``
-    defaults to about the square root of their number).  Each query is sent to
-    its ``n_probe`` nearest cluster centres — only the centres are broadcast,
-    and their size is checked — and joined on the cluster id with the
+    defaults to about the square root of their number, or fewer if their centres
+    would be too large to send to every task).  Each query is sent to its
+    ``n_probe`` nearest cluster centres and joined on the cluster id with the
     references of those clusters.  Candidate distances are then computed
     exactly in doubles, pairs are deduplicated and a per-query ``row_number``
     limit keeps the ``k`` best.  A query meets about ``n_probe / n_clusters``
@@ -131,9 +100,7 @@ def approx_nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str =
     ])
     if n == 0:
         return queries.sparkSession.createDataFrame([], out_schema)
-    clusters = max(1, min(n, n_clusters or int(round(math.sqrt(n)))))
-    if clusters * d > max_broadcast_values:
-        raise ReferenceSetTooLarge(f"{clusters} centres of {d} values exceed the broadcast bound")
+    clusters = max(1, min(n, n_clusters or int(round(math.sqrt(n))), CENTRE_VALUES // max(d, 1)))
     model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="_cluster").fit(r)
     centres = np.array(model.clusterCenters(), dtype=np.float64)
     assigned = model.transform(r).select("_rkey", "_rarr", "_cluster")

@@ -56,6 +56,9 @@ def test_dashboard_refresh_holds_its_reports(spark, small_dir):
 
 
 def test_export_copies_all_three_tables(spark, small_dir):
+    url = "jdbc:derby:memory:exported_twice;create=true"
+    twice = [sorted(map(tuple, tables_jobs.export_jdbc(spark, small_dir, url).collect())) for _ in range(2)]
+    assert twice[0] == twice[1]
     copied = {tuple(r) for r in tables_jobs.export_jdbc(spark, small_dir).collect()}
     history = tables_jobs.apply_retention(spark, small_dir).count()
     current = reports.current_weather(spark, small_dir).count()

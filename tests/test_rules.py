@@ -157,7 +157,7 @@ def test_nearest_in_blocks_equals_brute_force(spark):
     a, b = rng.normal(size=(20, 4)), rng.normal(size=(50, 4))
     queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(a)], "question_id long, embedding array<double>")
     refs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(b)], "example_id long, embedding array<double>")
-    got = retrieval.nearest(queries, refs, 3, max_broadcast_values=40).collect()
+    got = retrieval.nearest(queries, refs, 3, block_values=40, block_queries=6).collect()
     want = {(i, rank + 1, int(j)) for i, q in enumerate(a) for rank, j in enumerate(np.argsort(((b - q) ** 2).sum(1))[:3])}
     assert {(r["question_id"], r["rank"], r["example_id"]) for r in got} == want
 

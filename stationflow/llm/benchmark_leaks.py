@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Characters of benchmark text that are searched in one pass; larger benchmarks take several.
 BLOCK_CHARS = 20_000_000
+#: Thai, Lao, Burmese and Khmer letters, and those of East Asia but Hangul.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAKS = "array<struct<item_id:long,edits:int,passage:string>>"
 
 
@@ -30,16 +32,17 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
 
     An item counts as contained if a passage differs from it in at most ``edit_share`` of its
     characters, after both are in lower case without punctuation.  ``edits`` is that difference and
-    ``passage`` what the document says.  Items of fewer than ``min_words`` words are no evidence and
-    are not searched.  NULL and empty texts contain nothing.  A column ``leaks`` is replaced.
+    ``passage`` what the document says.  Items of fewer than ``min_words`` words must occur unchanged and
+    as whole words; in scripts without blanks, five characters count as a word.
+    NULL and empty texts and items contain nothing.  A column ``leaks`` is replaced.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // block_chars
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
-        items = [(r["item_id"], t) for r in rows if (t := normalise(r["text"])).count(" ") >= min_words - 1 and t]
-        found.append(_search(docs.sparkSession.sparkContext.broadcast((items, edit_share)))("text"))
+        items = [(r["item_id"], t) for r in rows if (t := normalise(r["text"]))]
+        found.append(_search(docs.sparkSession.sparkContext.broadcast((items, edit_share, min_words)))("text"))
     return docs.withColumn("leaks", F.concat(*found))
 
 
@@ -61,9 +64,10 @@ def _finder(shared) -> "Finder":
 class Finder:
     """All items of one block, ready to be searched in a text."""
 
-    def __init__(self, items: list[tuple[int | None, str]], edit_share: float):
+    def __init__(self, items: list[tuple[int | None, str]], edit_share: float, min_words: int = 5):
         self.items = items
-        self.budgets = [int(len(text) * edit_share) for _, text in items]
+        self.short = [text.count(" ") < min_words - 1 and not (_UNSPACED.search(text) and len(text) >= 5 * min_words) for _, text in items]
+        self.budgets = [0 if short else int(len(text) * edit_share) for short, (_, text) in zip(self.short, items)]
         places: dict[str, list[tuple[int, int]]] = {}
         for i, ((_, text), budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
@@ -88,6 +92,8 @@ class Finder:
                 if best.get(i, (1,))[0] == 0 or (i, start) in tried:
                     continue
                 tried.add((i, start))
+                if self.short[i] and not _whole_words(text, start, start + len(item)):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[i] = 0, item
                     continue
@@ -99,6 +105,11 @@ class Finder:
         return [{"item_id": self.items[i][0], "edits": edits, "passage": passage} for i, (edits, passage) in sorted(best.items())]
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text begins and ends at a blank or in a script without blanks."""
+    return all(at in (0, len(text)) or " " in text[at - 1:at + 1] or _UNSPACED.search(text[at - 1:at + 1]) for at in (start, end))
+
+
 def closest(item: str, text: str) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``text``, and where that part ends.
 

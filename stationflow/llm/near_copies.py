@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.components import components
 from stationflow.llm.tables import brought_together, runs, store
-from stationflow.llm.text import hash_windows, hash_words, mix, words_of
+from stationflow.llm.text import free_names, hash_windows, hash_words, mix, words_of
 
 COORDINATES = 64
 #: A pair exactly as similar as wanted is missed with at most this chance.
@@ -61,10 +61,11 @@ def without_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> D
     It is the one with the lowest doc_id, and of several texts under that doc_id the one with the
     smallest text hash.  Rows without a doc_id come last.  Rows without words are all kept.
     """
-    first = _groups(docs, percent, words)[1].select(F.col("first.doc_id").alias("_doc_id"), F.col("first.content").alias("_content")).distinct()
-    same = docs["doc_id"].eqNullSafe(first["_doc_id"]) & (F.xxhash64(docs["text"]) == first["_content"])
+    key, content = free_names(docs, "doc_id", "content")
+    first = _groups(docs, percent, words)[1].select(F.col("first.doc_id").alias(key), F.col("first.content").alias(content)).distinct()
+    same = docs["doc_id"].eqNullSafe(first[key]) & (F.xxhash64(docs["text"]) == first[content])
     has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    return (docs.where(has_words).join(first, same).dropDuplicates(["_doc_id", "_content"]).drop("_doc_id", "_content")
+    return (docs.where(has_words).join(first, same).dropDuplicates([key, content]).drop(key, content)
             .unionByName(docs.where(~has_words)))
 
 

@@ -75,7 +75,13 @@ def join_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
     right = found.select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_content"),
                          F.struct(*values).alias("_found"))
     same = docs["doc_id"].eqNullSafe(right["_doc_id"]) & (F.xxhash64(docs["text"]) == right["_content"])
-    return docs.join(right, same, "left").drop("_doc_id", "_content")
+    return docs.join(right, same, "left").drop(right["_doc_id"], right["_content"])
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as make it new to ``df``."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for i in range(1, len(taken) + 2) if (n := "_" * i + name).lower() not in taken) for name in names]
 
 
 @F.pandas_udf(StringType())

@@ -2,6 +2,7 @@
 
 import random
 import re
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +167,15 @@ def test_changed_benchmark_items_are_found(spark):
         assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 4, 0), (2, 4, 3)]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    texts = [f"... Four words right here! {_words(1, 9)}", "thefour words right here", "four words right there", f"{unspaced[:3]}{unspaced}。",
+             unspaced[:20] + "一" + unspaced[21:], unspaced[5:12], "four words right hereby"]
+    benchmark = spark.createDataFrame([(1, "Four words right here"), (2, unspaced), (3, unspaced[6:10]), (4, "?")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in leaks(_docs(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, 0), (3, 2, 0), (4, 2, 1), (3, 3, 0), (4, 3, 0), (5, 3, 0)}
+
+
 def test_classifier_learns_and_generalises(spark):
     rows = [(_words(i, 50) + (" ###" * 10 if i % 2 else ""), 1 - i % 2) for i in range(300)]
     known = spark.createDataFrame([(i, *row) for i, row in enumerate(rows[:200])], "doc_id long, text string, label int")
@@ -196,8 +206,38 @@ def test_mix_meets_its_targets(spark):
     repeats = {r["source"]: r["repeats"] for r in plan(sources, 4.0, None, None).collect()}
     assert repeats["large"] == pytest.approx(1) and repeats["small"] == pytest.approx(4, rel=1e-3)
     weights = [r["weight"] for r in plan(sources, None, 0.9, None).collect()]
-    from math import log
     assert sum(weights) == pytest.approx(1) and -sum(w * log(w) for w in weights) == pytest.approx(0.9, abs=1e-3)
     docs = spark.createDataFrame([(i, _words(i, 10), s, 0) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 10))], SCHEMA)
     counts = {r["source"]: r["count"] for r in mixed(docs).groupBy("source").count().collect()}
     assert counts["large"] == 640 and counts["small"] == pytest.approx(40, abs=1)
+
+
+def test_a_low_entropy_is_met_and_an_impossible_budget_is_refused(spark):
+    sources = spark.createDataFrame([("a", 5000), ("b", 3000), ("c", 2000)], "source string, words long")
+    weights = [r["weight"] for r in plan(sources, None, 0.3, None).collect()]
+    assert -sum(w * log(w) for w in weights) == pytest.approx(0.3, abs=1e-3)
+    assert {r["repeats"] for r in plan(sources, 4.0, None, 40_000).collect()} == {4.0}
+    with pytest.raises(ValueError):
+        plan(sources, 4.0, None, 100_000)
+    with pytest.raises(ValueError):
+        plan(spark.createDataFrame([("a", 5), ("b", 5)], "source string, words long"), None, 0.3, None)
+
+
+def test_every_block_holds_its_budget(spark):
+    # Long documents stand beside short ones, so equal numbers of documents would not do.
+    rows = [(i, "word " * (1 + 60 * (i % 7 == 0)), "ab"[i % 5 == 0], 0) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({"_source": F.lit(1), "_plan": F.lit(2)})
+    read = mixed(docs, max_repeats=2.5, block_words=30_000)
+    assert {"_source", "_plan"} < set(read.columns)
+    blocks = {}
+    for r in read.groupBy("block", "source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("words")).collect():
+        blocks.setdefault(r["source"], []).append(r["words"])
+    for words in blocks.values():
+        assert len(words) > 5 and max(words) - min(words) < 0.05 * max(words)
+
+
+def test_clashing_names_survive_deduplication(spark):
+    docs = _docs(spark, [_words(1, 30), _words(1, 30), _words(2, 30)]).withColumns({"_doc_id": F.lit(1), "_content": F.lit(2)})
+    for kept in (without_near_copies(docs), without_repeats(docs), good_documents(docs)):
+        assert set(kept.columns) == set(docs.columns)
+    assert without_near_copies(docs).count() == 2 and without_near_copies(docs.limit(0)).count() == 0

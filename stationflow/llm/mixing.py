@@ -18,7 +18,7 @@ from stationflow.llm.tables import store
 from stationflow.llm.text import count_words, free_names
 
 #: Slots that each source's permutation is cut in; a last, partial repetition is a whole number of them.
-SLOTS = 4096
+SLOTS = 1024
 #: Exponents tried in one pass over the sources, and passes.
 _TRIED, _PASSES = 16, 6
 #: Beyond this exponent only the largest sources are left.
@@ -47,7 +47,7 @@ def mixed(docs: DataFrame, max_repeats: float | None = 4.0, entropy: float | Non
                                 F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("at"))
     until = (every_slot.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slot") == F.col("at")), "left")
              .withColumn("until", F.sum(F.coalesce("words", F.lit(0))).over(by_slot)))
-    ends = F.transform(F.array_sort(F.collect_list(F.struct("at", (F.col("until") / F.col("source_words")).alias("end")))), lambda x: x["end"])
+    ends = F.transform(F.array_sort(F.collect_list(F.struct("at", (F.col("until") / F.col("source_words")).cast("float").alias("end")))), lambda x: x["end"])
     cuts = until.groupBy("_source", "repeats").agg(F.max(F.when(F.col("until") <= part + 0.5, F.col("at"))).alias("last_slot"), ends.alias("ends"))
     blocks = F.lit(max(1, round((sources.agg(F.sum(F.col("words") * F.col("repeats"))).first()[0] or 0) / block_words)))
     source, how, times = free_names(docs, "source", "plan", "times")

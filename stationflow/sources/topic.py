@@ -124,6 +124,21 @@ def land_dump(messages: DataFrame, folder: str, file_rows: int = 1_000_000, min_
     return folder
 
 
+def land_in_order(messages: DataFrame, folder: str, files: int) -> str:
+    """Write a dump of messages into an offline topic folder as ``files`` files, one after the other.
+
+    A stream reads files by their age.  As each is finished before the next begins, a stream of one
+    file per trigger gets the messages in order of ``seq``.
+    """
+    ends = messages.agg(F.percentile_approx("seq", [i / files for i in range(1, files)])).first()[0] or []
+    limits = [None, *ends, None]
+    for low, high in zip(limits, limits[1:]):
+        above = F.lit(True) if low is None else F.col("seq") > low
+        upto = F.lit(True) if high is None else F.col("seq") <= high
+        (messages.where(above & upto).select(*MESSAGES_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(folder))
+    return folder
+
+
 def with_position(messages: DataFrame, block: int = 100_000) -> DataFrame:
     """``messages`` with ``position``, the place of each message among those with its key, from 0.
 

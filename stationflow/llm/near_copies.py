@@ -7,7 +7,9 @@ posted under those only, rarest values first, which skips the long lists.  Sets
 list are compared by their whole signatures, and what passes is confirmed on the full sets.
 
 Only links that join something new are kept, never all pairs of a group.  A list or group that is
-too large for one task is cut into blocks, and every two blocks meet in a task of their own.
+too large for one task is cut into blocks.  A few of its sets visit every block, which links most
+of the group.  Only sets that are still apart from the largest part then meet the other blocks too,
+so a group of copies is moved in proportion to its size.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ MISSED = 1e-5
 SLOTS = 1 << 16
 #: Sets of one list, and word windows of one group, that a block holds on average.
 LIST_BLOCK, GROUP_BLOCK = 4096, 500_000
+#: Sets of a list or group that visit all of its blocks, on average.
+VISITORS = 16
+
+#: Tells which of some rows are like row ``i``.
+Alike = Callable[[int, np.ndarray], np.ndarray]
 
 _rng = np.random.default_rng(20_260_301)
 _FLIPS = _rng.integers(0, 2**63, COORDINATES, dtype=np.uint64)
@@ -150,90 +157,148 @@ def _candidates(sets: DataFrame, needed: int) -> DataFrame:
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = counts.value
-        usual = seen.mean()
         for batch in batches:
             if batch.empty:
                 continue
             rows, values = _values(batch["signature"])
             often = seen[(values % np.uint64(SLOTS)).astype(np.int64)]
             order = np.lexsort((values, often), axis=1)[:, :posted]
-            value = np.take_along_axis(values, order, 1).ravel().view(np.int64)
-            blocks = 1 + (np.maximum(np.take_along_axis(often, order, 1).ravel() - 2 * usual, 0) // LIST_BLOCK).astype(np.int64)
-            keys = np.repeat(batch["set_key"].to_numpy(), posted)
-            short = (rows & 255).astype(np.uint8)
-            signature = np.repeat(np.array([r.tobytes() for r in short], object), posted)
-            yield from _in_blocks(pd.DataFrame({"list": value, "set_key": keys, "signature": signature}), blocks)
+            often = np.take_along_axis(often, order, 1).ravel()
+            yield pd.DataFrame({"group_id": np.take_along_axis(values, order, 1).ravel().view(np.int64), "members": often,
+                                "blocks": _list_blocks(often, seen, LIST_BLOCK), "set_key": np.repeat(batch["set_key"].to_numpy(), posted),
+                                "content": np.repeat(np.array([r.tobytes() for r in (rows & 255).astype(np.uint8)], object), posted)})
+
+    def compare(signatures: pd.Series) -> Alike:
+        rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, COORDINATES)
+        return lambda i, left: (rows[left] == rows[i]).sum(axis=1) >= needed
+
+    lists = sets.select("set_key", "signature").mapInPandas(
+        post, "group_id long, members long, blocks long, set_key long, content binary")
+    return _linked(lists, compare, bool((_list_blocks(counts.value, counts.value, LIST_BLOCK) > 1).any()))
+
+
+def _list_blocks(often: np.ndarray, seen: np.ndarray, size: int) -> np.ndarray:
+    """The blocks of about ``size`` sets in lists whose slots were ``seen`` so ``often``, less what other lists add to a slot."""
+    return 1 + (np.maximum(often - 2 * seen.mean(), 0) // size).astype(np.int64)
+
+
+def _linked(rows: DataFrame, compare: Callable[[pd.Series], Alike], any_large: bool) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets of a group that ``compare`` finds alike, over any others.
+
+    ``rows(group_id, members, blocks, set_key, content)`` holds the sets of each group, how many they
+    are and in how many blocks they are compared; ``any_large`` tells if any group has several.
+    """
+    kind = rows.schema["content"].dataType.simpleString()
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks, own = batch["blocks"].to_numpy(), _own_block(batch["set_key"], batch["blocks"])
+            visits = _own_block(batch["set_key"], batch["members"]) < VISITORS
+            rows = batch[["group_id", "set_key", "content"]]
+            yield rows.assign(block=own)
+            for other in range(int(blocks[visits].max(initial=0))):
+                there = visits & (blocks > other) & (own != other)
+                yield rows[there].assign(block=other)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in runs(batches, ["list", "low", "high"]):
-            keys = group["set_key"].to_numpy()
-            rows = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, COORDINATES)
-            yield _links(keys, lambda i, left: (rows[left] == rows[i]).sum(axis=1) >= needed)
+        for group in runs(batches, ["group_id", "block"]):
+            yield _links(group["set_key"].to_numpy(), compare(group["content"]), np.arange(len(group)))
 
-    columns = "list long, low int, high int, set_key long, signature binary"
-    return (brought_together(sets.select("set_key", "signature").mapInPandas(post, columns), ["list", "low", "high"])
-            .mapInPandas(meet, "a long, b long"))
+    dealt = rows.mapInPandas(deal, f"group_id long, set_key long, content {kind}, block long")
+    links = brought_together(dealt, ["group_id", "block"]).mapInPandas(meet, "a long, b long")
+    if not any_large:
+        return links
+    links = store(links, "block-links")
+    return links.unionByName(_across_blocks(rows.where("blocks > 1"), components(links), compare))
 
 
-def _in_blocks(rows: pd.DataFrame, blocks: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Every row once for each pair of blocks that its own block is part of."""
-    own = (mix(rows["set_key"].to_numpy().view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
-    for other in range(int(blocks.max(initial=0))):
-        on = blocks > other
-        yield rows[on].assign(low=np.minimum(own[on], other), high=np.maximum(own[on], other))
+def _across_blocks(rows: DataFrame, parts: DataFrame, compare: Callable[[pd.Series], Alike]) -> DataFrame:
+    """Links between sets of different ``parts(node, component)``, each with all blocks of its group.
 
+    Sets of the group's largest part stay in their own block; the rest, cut into blocks as well, comes to them.
+    """
+    kind = rows.schema["content"].dataType.simpleString()
+    placed = store(rows.join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("part")), "set_key", "left")
+                   .withColumn("part", F.coalesce("part", "set_key")), "large-groups")
+    largest = (placed.groupBy("group_id", "part").agg(F.count("*").alias("n")).groupBy("group_id")
+               .agg(F.max_by("part", F.struct("n", "part")).alias("main"), (1 - F.max("n") / F.sum("n")).alias("apart")).where("apart > 0"))
+    split = placed.join(largest, "group_id").withColumn("rest_blocks", F.ceil(F.col("apart") * F.col("blocks")))
 
-def _links(keys: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
-    """Links that connect whatever ``alike`` connects; a row is compared only with rows not reached yet."""
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks, rest_blocks = batch["blocks"].to_numpy(), batch["rest_blocks"].to_numpy()
+            own, own_rest = _own_block(batch["set_key"], batch["blocks"]), _own_block(batch["set_key"], batch["rest_blocks"])
+            apart = (batch["part"] != batch["main"]).to_numpy()
+            rows = batch[["group_id", "set_key", "part", "content"]]
+            for rest in range(int(rest_blocks.max(initial=0))):
+                yield rows[rest_blocks > rest].assign(rest=rest, block=own[rest_blocks > rest])
+            for other in range(int(blocks[apart].max(initial=0))):
+                there = apart & (blocks > other) & (own != other)
+                yield rows[there].assign(rest=own_rest[there], block=other)
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in runs(batches, ["group_id", "rest", "block"]):
+            yield _links(group["set_key"].to_numpy(), compare(group["content"]), group["part"].to_numpy())
+
+    dealt = split.mapInPandas(deal, f"group_id long, set_key long, part long, content {kind}, rest long, block long")
+    return brought_together(dealt, ["group_id", "rest", "block"]).mapInPandas(meet, "a long, b long")
+
+
+def _own_block(keys: pd.Series, blocks: pd.Series) -> np.ndarray:
+    """A block for every key, out of as many as its row says."""
+    return (mix(keys.to_numpy().view(np.uint64)) % blocks.to_numpy().astype(np.uint64)).astype(np.int64)
+
+
+def _links(keys: np.ndarray, alike: Alike, parts: np.ndarray) -> pd.DataFrame:
+    """Links that connect whatever ``alike`` connects; rows of one part are connected already.
+
+    A row is compared only with rows not reached yet.
+    """
     left, a, b = np.arange(len(keys)), [], []
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
+        first = parts[left] == parts[left[0]]
+        reached, left = list(left[first]), left[~first]
         while reached and len(left):
             i = reached.pop()
-            found = alike(i, left)
-            new = left[found]
-            a.extend([keys[i]] * len(new))
-            b.extend(keys[new])
-            reached.extend(new)
-            left = left[~found]
+            new = left[alike(i, left)]
+            if len(new):
+                a.extend([keys[i]] * len(new))
+                b.extend(keys[new])
+                joined = np.isin(parts[left], parts[new])
+                reached.extend(left[joined])
+                left = left[~joined]
     return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, similar: DataFrame, percent: int, words: int) -> DataFrame:
     """Links between the sets of each group that are similar enough by their full sets."""
     members = sets.select("set_key", "n_shingles", "sample").join(similar.withColumnRenamed("node", "set_key"), "set_key")
-    sizes = members.groupBy("component").agg(
-        (1 + F.floor(F.sum("n_shingles") / GROUP_BLOCK)).alias("blocks"))
+    sizes = store(members.groupBy("component").agg(
+        F.count("*").alias("members"), (1 + F.floor(F.sum("n_shingles") / GROUP_BLOCK)).alias("blocks")), "group-sizes")
     members = members.join(sizes, "component").select(
         F.col("sample.doc_id").alias("sample_id"), F.col("sample.content").alias("content"), "set_key",
-        "component", "blocks")
+        F.col("component").alias("group_id"), "members", "blocks")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     full = (texts.join(members, texts["doc_id"].eqNullSafe(members["sample_id"])
                        & (texts["content"] == members["content"]))
-            .select("component", "set_key", "text", "blocks"))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from _in_blocks(batch[["component", "set_key", "text"]], batch["blocks"].to_numpy())
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in runs(batches, ["component", "low", "high"]):
-            found = [shingle_set(text, words) for text in group["text"]]
-            sizes = np.array([len(x) for x in found])
-            shingles = np.unique(np.concatenate(found), return_inverse=True)[1]
-            starts = np.concatenate(([0], np.cumsum(sizes)))
-            marked = np.zeros(shingles.max() + 1, bool)
-
-            def alike(i: int, left: np.ndarray) -> np.ndarray:
-                marked[shingles[starts[i]:starts[i + 1]]] = True
-                lengths = sizes[left]
-                ends = np.cumsum(lengths)
-                at = np.arange(ends[-1]) + np.repeat(starts[left] - (ends - lengths), lengths)
-                shared = np.add.reduceat(marked[shingles[at]].astype(np.int64), ends - lengths)
-                marked[shingles[starts[i]:starts[i + 1]]] = False
-                return 100 * shared >= percent * (lengths + sizes[i] - shared)
-
-            yield _links(group["set_key"].to_numpy(), alike)
-
-    dealt = full.mapInPandas(deal, "component long, low int, high int, set_key long, text string")
-    return brought_together(dealt, ["component", "low", "high"]).mapInPandas(meet, "a long, b long")
+            .select("group_id", "members", "blocks", "set_key", F.col("text").alias("content")))
+
+    def compare(texts: pd.Series) -> Alike:
+        found = [shingle_set(text, words) for text in texts]
+        sizes = np.array([len(x) for x in found])
+        shingles = np.unique(np.concatenate(found), return_inverse=True)[1]
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        marked = np.zeros(shingles.max() + 1, bool)
+
+        def alike(i: int, left: np.ndarray) -> np.ndarray:
+            marked[shingles[starts[i]:starts[i + 1]]] = True
+            lengths = sizes[left]
+            ends = np.cumsum(lengths)
+            at = np.arange(ends[-1]) + np.repeat(starts[left] - (ends - lengths), lengths)
+            shared = np.add.reduceat(marked[shingles[at]].astype(np.int64), ends - lengths)
+            marked[shingles[starts[i]:starts[i + 1]]] = False
+            return 100 * shared >= percent * (lengths + sizes[i] - shared)
+
+        return alike
+
+    return _linked(full, compare, not sizes.where("blocks > 1").isEmpty())

@@ -7,6 +7,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.llm import near_copies as near_copies_module
 from stationflow.llm.benchmark_leaks import closest, leaks
 from stationflow.llm.line_quality import good_documents, line_quality, text_counts
 from stationflow.llm.mixing import mixed, plan
@@ -44,16 +45,19 @@ def test_odd_and_no_rows(spark, rows):
     assert all(r[0] == 0.5 for r in docs.select(quality_score(model, docs)).collect())
 
 
-def test_near_copies_equal_brute_force(spark):
-    rng = random.Random(5)
+def _edited(rng: random.Random, seed: int, copies: int, most: int) -> list[str]:
+    """Copies of one text with up to ``most`` words changed."""
     texts = []
-    for seed in range(25):
-        words = _words(seed, 120).split()
-        for _ in range(4):
-            copy = list(words)
-            for at in rng.sample(range(120), rng.randint(0, 6)):
-                copy[at] = "changed"
-            texts.append(" ".join(copy))
+    for _ in range(copies):
+        copy = _words(seed, 120).split()
+        for at in rng.sample(range(120), rng.randint(0, most)):
+            copy[at] = rng.choice(["changed", "other", "new"])
+        texts.append(" ".join(copy))
+    return texts
+
+
+def _groups(texts: list[str]) -> dict[int, int]:
+    """The smallest position that each text is linked with, over any number of links."""
     sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -61,8 +65,31 @@ def test_near_copies_equal_brute_force(spark):
             if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_near_copies_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts = [t for seed in range(25) for t in _edited(rng, seed, 4, 6)]
+    got = {r["doc_id"]: r["component_id"] for r in near_copies(_docs(spark, texts)).collect()}
+    assert got == _groups(texts)
+
+
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [t for seed, copies in enumerate((150, 60, 3)) for t in _edited(rng, seed, copies, 9)]
+    rng.shuffle(texts)
+    moved = []
+    together = near_copies_module.brought_together
+    monkeypatch.setattr(near_copies_module, "brought_together", lambda df, keys: moved.append((df.count(), keys)) or together(df, keys))
+    monkeypatch.setattr(near_copies_module, "LIST_BLOCK", 8)
+    monkeypatch.setattr(near_copies_module, "GROUP_BLOCK", 1200)
+    monkeypatch.setattr(near_copies_module, "VISITORS", 2)
     got = {r["doc_id"]: r["component_id"] for r in near_copies(_docs(spark, texts)).collect()}
-    assert got == dict(enumerate(group))
+    assert got == _groups(texts) and len(set(got.values())) > 3
+    assert [keys[1:] for _, keys in moved] == 2 * [["block"], ["rest", "block"]]
+    # With about 20 blocks to a group, every text would go to 20 tasks if all blocks met each other.
+    assert moved[2][0] < 5 * len(texts)
 
 
 def test_one_row_of_every_group_stays(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -74,12 +74,18 @@ def faulty_readings(readings: DataFrame, measures: Sequence[str] = CHECKED_MEASU
     own = (dealt.withColumn("around", F.collect_list("value").over(around))
            .where((F.col("day") == F.floor(F.col("at") / day)) & (F.size("around") >= least)))
     judged = (own.withColumn("usual", _median(F.col("around")))
-              .withColumn("spread", _median(F.transform("around", lambda x: F.abs(x - F.col("usual"))))))
+              .withColumn("spread", _once(F.col("usual"), lambda usual: _median(F.transform("around", lambda x: F.abs(x - usual))))))
     return (judged.where(F.abs(F.col("value") - F.col("usual")) > factor * DEVIATIONS * F.col("spread"))
             .select("city", F.timestamp_micros("at").alias("timestamp"), "measure", "value", "usual", "spread"))
 
 
 def _median(values: Column) -> Column:
     """The middle value of an array, or the mean of the middle two."""
-    ordered, n = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    n = F.size(values)
+    return _once(F.sort_array(values), lambda ordered: (
+        F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2)
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used, also for each element of an array."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))

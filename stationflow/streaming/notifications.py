@@ -51,7 +51,7 @@ def start_notifications(messages: DataFrame, path: str, checkpoint: str, trigger
         earlier = spark.read.schema(_STATE).parquet(f"{path}/state").where(F.col("batch_id") < batch_id)
         found = news(batch, latest_per_city(earlier, "seq")).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            _replace(found.where("alert_level != previous_level").drop("newest"), f"{path}/notifications")
+            _replace(found.where("alert_level != previous_level"), f"{path}/notifications")
             if batch_id == fail_in_batch:
                 raise RuntimeError(f"stopped in batch {batch_id}")
             _replace(latest_per_city(found, "seq").drop("previous_level", "alert_message"), f"{path}/state")

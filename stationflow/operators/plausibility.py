@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, insort
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -61,7 +63,8 @@ def faulty_readings(readings: DataFrame, measures: Sequence[str] = CHECKED_MEASU
     with ``least`` or more values around it, itself included, is faulty if it is more than ``factor``
     standard deviations away, as estimated from the spread.  Replayed values count once; NULL, NaN and
     infinite ones don't.  Every city is cut into days, which also hold the hours around them, so that
-    one busy city is spread over tasks.
+    one busy city is spread over tasks.  Within a day the surroundings move along with the time and stay
+    sorted, so a value costs about the same however many there are around it.
     """
     margin, day = hours * _HOUR, 24 * _HOUR
     at = F.unix_micros("timestamp")
@@ -70,22 +73,82 @@ def faulty_readings(readings: DataFrame, measures: Sequence[str] = CHECKED_MEASU
                   *[x for m in measures for x in (F.lit(m), F.col(m).cast("double"))])).alias("measure", "value"))
               .where((F.abs("value") < float("inf"))).distinct())
     dealt = values.withColumn("day", F.explode(F.sequence(F.floor((F.col("at") - margin) / day), F.floor((F.col("at") + margin) / day))))
-    around = Window.partitionBy("city", "measure", "day").orderBy("at").rangeBetween(-margin, margin)
-    own = (dealt.withColumn("around", F.collect_list("value").over(around))
-           .where((F.col("day") == F.floor(F.col("at") / day)) & (F.size("around") >= least)))
-    judged = (own.withColumn("usual", _median(F.col("around")))
-              .withColumn("spread", _once(F.col("usual"), lambda usual: _median(F.transform("around", lambda x: F.abs(x - usual))))))
-    return (judged.where(F.abs(F.col("value") - F.col("usual")) > factor * DEVIATIONS * F.col("spread"))
-            .select("city", F.timestamp_micros("at").alias("timestamp"), "measure", "value", "usual", "spread"))
 
-
-def _median(values: Column) -> Column:
-    """The middle value of an array, or the mean of the middle two."""
-    n = F.size(values)
-    return _once(F.sort_array(values), lambda ordered: (
-        F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2)
-
-
-def _once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with the value computed once, however often it is used, also for each element of an array."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches, ["city", "measure", "day"], least):
+            times, numbers = rows["at"].to_numpy(), rows["value"].tolist()
+            own = times // day == rows["day"].iat[0]
+            found = [(i, usual, spread) for i, usual, spread in _surroundings(times, numbers, own, margin, least)
+                     if abs(numbers[i] - usual) > factor * DEVIATIONS * spread]
+            if found:
+                places, usual, spread = zip(*found)
+                yield rows.iloc[list(places)][["city", "at", "measure", "value"]].assign(usual=usual, spread=spread)
+
+    judged = (dealt.repartition("city", "measure", "day").sortWithinPartitions("city", "measure", "day", "at")
+              .mapInPandas(judge, "city string, at long, measure string, value double, usual double, spread double"))
+    return judged.select("city", F.timestamp_micros("at").alias("timestamp"), "measure", "value", "usual", "spread")
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str], least: int) -> Iterator[pd.DataFrame]:
+    """The groups of at least ``least`` rows of batches that are sorted by ``keys``; a group may span batches."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        changed = np.zeros(len(batch), dtype=bool)
+        for key in keys:
+            column = batch[key].to_numpy()
+            changed[1:] |= column[1:] != column[:-1]
+            changed[0] |= bool(held) and column[0] != held[-1][key].iat[-1]
+        starts = np.flatnonzero(changed)
+        if len(starts) == 0:
+            held.append(batch)
+            continue
+        first = pd.concat([*held, batch.iloc[:starts[0]]])
+        if len(first) >= least:
+            yield first
+        for start, end in zip(starts[:-1], starts[1:]):
+            if end - start >= least:
+                yield batch.iloc[start:end]
+        held = [batch.iloc[starts[-1]:]]
+    if sum(map(len, held)) >= least:
+        yield pd.concat(held)
+
+
+def _surroundings(times: np.ndarray, values: list[float], wanted: np.ndarray, margin: int, least: int) -> Iterator[tuple[int, float, float]]:
+    """``(place, median, median distance from it)`` of the values within ``margin`` of each wanted one.
+
+    ``times`` are sorted.  Values with fewer than ``least`` around them are left out.
+    """
+    begins, ends = np.searchsorted(times, times - margin), np.searchsorted(times, times + margin, "right")
+    around: list[float] = []
+    begin = end = 0
+    for i in np.flatnonzero(wanted & (ends - begins >= least)).tolist():
+        if begins[i] >= end:
+            around, begin, end = [], begins[i], begins[i]
+        for value in values[end:ends[i]]:
+            insort(around, value)
+        for value in values[begin:begins[i]]:
+            del around[bisect_left(around, value)]
+        begin, end = begins[i], ends[i]
+        usual = (around[(len(around) - 1) // 2] + around[len(around) // 2]) / 2
+        yield i, usual, _median_distance(around, usual)
+
+
+def _median_distance(ordered: list[float], centre: float) -> float:
+    """The median of the distances of sorted values from ``centre``, which lies among them."""
+    n = len(ordered)
+    nearest = (n + 1) // 2
+    # The nearest values stand side by side: find where they begin.
+    low, high = 0, n - nearest
+    while low < high:
+        middle = (low + high) // 2
+        if centre - ordered[middle] > ordered[middle + nearest] - centre:
+            low = middle + 1
+        else:
+            high = middle
+    distance = max(abs(ordered[low] - centre), abs(ordered[low + nearest - 1] - centre))
+    if n % 2:
+        return distance
+    beside = ordered[max(low - 1, 0):low] + ordered[low + nearest:low + nearest + 1]
+    return (distance + min(abs(value - centre) for value in beside)) / 2

@@ -6,11 +6,14 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from time import monotonic
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.operators.facts import names_in
+from stationflow.operators.plausibility import faulty_readings
 from stationflow.plans import insights as I
 from stationflow.plans.enrichment import alert_levels
 from stationflow.plans.message_jobs import stream_enrich, valid_messages
@@ -54,6 +57,17 @@ def test_question_weather_matches_python(spark, folder):
     assert len(rows) == len(got) and got == want and got
 
 
+def test_faulty_readings_of_a_city_that_reports_every_half_second(spark):
+    # Readings made up for the test: 40,000 within six hours, two of them wrong.
+    n, wrong = F.col("id"), {20_000: 55.0, 39_999: -40.0}
+    value = F.coalesce(F.create_map(*[F.lit(x) for pair in wrong.items() for x in pair])[n.cast("int")], n % 7 + 10.0)
+    readings = spark.range(40_000).select(F.lit("ultu").alias("city"), F.timestamp_micros(n * 500_000).alias("timestamp"), value.alias("temperature_c"))
+    started = monotonic()
+    found = faulty_readings(readings, measures=["temperature_c"]).orderBy("timestamp").collect()
+    assert [tuple(r)[2:] for r in found] == [("temperature_c", v, 13.0, 2.0) for v in wrong.values()]
+    assert monotonic() - started < 60
+
+
 def test_names_count_as_whole_words_and_not_within_longer_names(spark):
     texts = ["ultu et port ultu", "port ultu", "ultus", "x-ultu?", "(b) ou b", "port  ultu", "", "ultuultu ultu"]
     names = ["ultu", "port ultu", "(b)", "b", "ou"]

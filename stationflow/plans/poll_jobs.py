@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.ranking import rank_all
 from stationflow.sources import polls as P
 from stationflow.sources import topic as topic_io
 from stationflow.sources.catalog import read_table
@@ -58,9 +59,11 @@ def poll_to_topic(spark: SparkSession, data_dir: str, topic: str | topic_io.Kafk
     store.write_quarantine(P.unusable_polls(classified), 0)
     readings = P.flatten_polls(classified, read_table(spark, data_dir, "stations"))
     messages = encode(readings, keep=["poll_id", "pos"])
-    # Arrival order within the topic: poll id, then position in the request.
-    seq = F.col("poll_id") * F.lit(1 << 20) + F.col("pos")
-    staged = messages.withColumn("seq", seq)
+    # Arrival order within the topic: poll id, then position in the request, behind what the topic holds.
+    # Polls are numbered, because their ids may be too large to leave room for the position.
+    numbered = rank_all(classified.where("reason IS NULL").select("poll_id"), [F.col("poll_id").asc()], "poll_number")
+    seq = topic_io.next_seq(spark, topic) + (F.col("poll_number").cast("long") - 1) * F.lit(1 << 20) + F.col("pos")
+    staged = messages.join(numbered, "poll_id", "left").withColumn("seq", seq).drop("poll_number")
     staged.write.mode("append").parquet(f"{root}/sent")
     sent = spark.read.parquet(f"{root}/sent")
     topic_io.publish(sent, topic)

@@ -80,6 +80,17 @@ def read_batch(spark: SparkSession, topic: str | KafkaTopic) -> DataFrame:
     return spark.read.schema(MESSAGES_SCHEMA).option("ignoreMissingFiles", "true").parquet(topic)
 
 
+def next_seq(spark: SparkSession, topic: str | KafkaTopic) -> int:
+    """The ``seq`` behind all messages of an offline topic folder; 0 for a new one and for a live topic, which counts itself."""
+    if isinstance(topic, KafkaTopic):
+        return 0
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    newest = read_batch(spark, topic).agg(F.max("seq")).first()[0]
+    return 0 if newest is None else newest + 1
+
+
 def publish(messages: DataFrame, topic: str | KafkaTopic, partitions: int = 16) -> None:
     """Send keyed messages (``key``, ``value`` and an ordering ``seq``) to the topic.
 

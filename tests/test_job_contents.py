@@ -3,6 +3,7 @@
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stationflow.plans import message_jobs, poll_jobs, question_jobs, reports, tables_jobs
 from tests.test_decode_brute_force import _ts
@@ -32,6 +33,20 @@ def test_poll_to_topic_sends_every_reading(spark, small_dir):
         assert (value["city"], value["temperature_c"]) == (city, readings[at]["temperature_c"])
 
 
+def test_polls_with_large_ids_reach_the_topic_in_order(spark, small_dir, tmp_path):
+    for name in ("polls", "stations"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "polls":
+            table = table.withColumn("poll_id", F.col("poll_id") + F.lit(9 * 10**18))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    topic = f"{tmp_path}/topic"
+    sent = poll_jobs.poll_to_topic(spark, str(tmp_path), topic).orderBy("poll_id", "pos").collect()
+    poll_jobs.poll_to_topic(spark, str(tmp_path), topic)
+    held = spark.read.parquet(topic).orderBy("seq").collect()
+    assert [r["value"] for r in held] == 2 * [r["value"] for r in sent] and sent
+    assert len({r["seq"] for r in held}) == len(held)
+
+
 def test_one_poll_reaches_every_located_station(spark, small_dir):
     def answer(url, params, timeout):
         places = params["latitude"].split(",")

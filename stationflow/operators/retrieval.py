@@ -106,23 +106,19 @@ def approx_nearest(queries: DataFrame, refs: DataFrame, k: int, query_id: str =
     assigned = model.transform(r).select("_rkey", "_rarr", "_cluster")
     shipped = queries.sparkSession.sparkContext.broadcast(centres)
     probes = max(1, min(int(n_probe), len(centres)))
-    probe_schema = T.StructType([T.StructField("_qid", qid_type), T.StructField("_qarr", T.ArrayType(T.FloatType())),
-                                 T.StructField("_cluster", T.IntegerType())])
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest_clusters(vectors: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # The squared distances without the vector's own square, which is the same for all centres.
         cent = shipped.value
-        for pdf in batches:
-            rows = []
-            for qid, vec in zip(pdf["_qid"], pdf["_qarr"]):
-                diff = cent - np.asarray(vec, dtype=np.float64)
-                dist = np.einsum("ij,ij->i", diff, diff)
-                for c in np.argsort(dist, kind="stable")[:probes]:
-                    rows.append((qid, list(vec), int(c)))
-            yield pd.DataFrame(rows, columns=probe_schema.fieldNames())
+        squares = np.einsum("ij,ij->i", cent, cent)
+        for batch in vectors:
+            yield pd.Series([np.argsort(squares - 2 * (cent @ np.asarray(v, dtype=np.float64)), kind="stable")[:probes].astype(np.int32)
+                             for v in batch], dtype=object)
 
     q = queries.where(F.col(query_vec).isNotNull()).select(
         F.col(query_id).alias("_qid"), F.col(query_vec).cast("array<float>").alias("_qarr"))
-    pairs = q.mapInPandas(probe, probe_schema).join(assigned, "_cluster")
+    pairs = q.withColumn("_cluster", F.explode(nearest_clusters("_qarr"))).join(assigned, "_cluster")
     sq = F.aggregate(
         F.zip_with("_qarr", "_rarr", lambda a, b: (a.cast("double") - b.cast("double")) *
                    (a.cast("double") - b.cast("double"))),

@@ -185,6 +185,20 @@ def test_statements_return_whole_results_in_order(spark, small_dir):
     assert [got[i]["row_count"] for i in (0, 2, 5)] == [len(cities), 1, 0]
 
 
+def test_statements_share_a_job_and_a_failing_one_costs_only_its_own_result(spark, small_dir, tmp_path):
+    store = _views(spark, small_dir)
+    good = ["SELECT count(*) AS n FROM current_weather", "SELECT 7 AS n", "SELECT 8 AS n"]
+    broken = "SELECT raise_error(city) AS n FROM current_weather"
+    with store.cached_views():
+        for name, texts, folders in (("good", good, 1), ("mixed", [*good, broken], 3)):
+            statements = spark.createDataFrame(list(enumerate(texts)), "statement_id long, sql string")
+            outcome, rows = Q.run_statements(spark, statements, f"{tmp_path}/{name}")
+            results = {r["statement_id"]: json.loads(r["row"])["n"] for r in rows.collect()}
+            assert results == {0: store.current().count(), 1: 7, 2: 8}
+            assert {r["statement_id"] for r in outcome.where("error IS NOT NULL").collect()} == set(range(3, len(texts)))
+            assert len([f for f in (tmp_path / name).iterdir() if (f / "_SUCCESS").exists()]) == folders
+
+
 def test_a_long_result_is_passed_on_in_full(spark, small_dir):
     store = _views(spark, small_dir)
     sql = "SELECT id, city FROM weather_history ORDER BY id"

@@ -8,6 +8,7 @@ classpath; the folder paths need nothing.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,11 +123,11 @@ def publish(messages: DataFrame, topic: str | KafkaTopic, partitions: int = 16)
     out.write.mode("append").parquet(topic)
 
 
-def land_dump(messages: DataFrame, folder: str, file_rows: int = 1_000_000, min_files: int = 4) -> str:
+def land_dump(messages: DataFrame, folder: str, file_rows: int = 100_000, min_files: int = 4) -> str:
     """Write a dump of messages into an offline topic folder, in files of about ``file_rows`` messages.
 
-    Each file holds one contiguous range of ``seq``, so a stream that reads one
-    file per trigger replays the dump in arrival order, batch by batch.
+    Each file holds one contiguous range of ``seq``.  A task reads a whole file, so files stay small
+    enough for a batch of several to keep all tasks busy (see :func:`files_per_batch`).
     """
     files = max(min_files, -(-messages.count() // file_rows))
     (messages.select(*MESSAGES_SCHEMA.fieldNames())
@@ -135,19 +136,17 @@ def land_dump(messages: DataFrame, folder: str, file_rows: int = 1_000_000, min_
     return folder
 
 
-def land_in_order(messages: DataFrame, folder: str, files: int) -> str:
-    """Write a dump of messages into an offline topic folder as ``files`` files, one after the other.
+def files_per_batch(spark: SparkSession, folder: str, batches: float) -> int:
+    """How many files of an offline topic folder a stream has to read at a time to take about ``batches`` batches."""
+    return max(1, math.ceil(len(read_batch(spark, folder).inputFiles()) / batches))
 
-    A stream reads files by their age.  As each is finished before the next begins, a stream of one
-    file per trigger gets the messages in order of ``seq``.
-    """
-    ends = messages.agg(F.percentile_approx("seq", [i / files for i in range(1, files)])).first()[0] or []
+
+def in_order(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """``messages`` cut into ``parts`` of about equal size that follow each other in ``seq``."""
+    ends = messages.agg(F.percentile_approx("seq", [i / parts for i in range(1, parts)])).first()[0] or []
     limits = [None, *ends, None]
-    for low, high in zip(limits, limits[1:]):
-        above = F.lit(True) if low is None else F.col("seq") > low
-        upto = F.lit(True) if high is None else F.col("seq") <= high
-        (messages.where(above & upto).select(*MESSAGES_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(folder))
-    return folder
+    return [messages.where((F.lit(True) if low is None else F.col("seq") > low) & (F.lit(True) if high is None else F.col("seq") <= high))
+            for low, high in zip(limits, limits[1:])]
 
 
 def with_position(messages: DataFrame, block: int = 100_000) -> DataFrame:

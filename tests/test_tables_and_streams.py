@@ -9,6 +9,7 @@ from stationflow.operators.current import keyed_current_rows
 from stationflow.operators.enrich import enrich
 from stationflow.plans import message_jobs as M
 from stationflow.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
+from stationflow.sources import topic
 from stationflow.sources.catalog import newest_timestamp, read_table
 from stationflow.sources.messages import decode, decoded_columns, encode, with_reject_reason
 from stationflow.storage import work_root
@@ -132,3 +133,14 @@ def test_stream_enrich_equals_batch_enrichment(spark, small_dir):
     from stationflow.streaming.ingest import enriched_messages
     batch = enriched_messages(read_table(spark, small_dir, "messages"))
     assert _same(M.stream_enrich(spark, small_dir), batch)
+
+
+def test_a_larger_dump_takes_no_more_batches_but_more_files_in_each(spark, tmp_path):
+    # Messages made up for the test.
+    messages = spark.range(1000).selectExpr("id AS seq", "0 AS kafka_partition", "id AS kafka_offset", "timestamp_micros(id) AS broker_ts",
+                                            "CAST('ultu' AS BINARY) AS key", "CAST('{}' AS BINARY) AS value")
+    for rows, files in ((1000, 4), (50, 20)):
+        folder = topic.land_dump(messages, f"{tmp_path}/{rows}", file_rows=rows)
+        assert topic.files_per_batch(spark, folder, 4) == files // 4
+    parts = [[r["seq"] for r in part.select("seq").collect()] for part in topic.in_order(messages, 3)]
+    assert sum(map(sorted, parts), []) == list(range(1000)) and all(parts)

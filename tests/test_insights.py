@@ -75,6 +75,17 @@ def test_names_count_as_whole_words_and_not_within_longer_names(spark):
     assert sorted(map(tuple, found.collect())) == sorted((t, n) for t in texts for n in _named(t, names))
 
 
+def test_names_that_begin_with_the_same_word_are_not_all_compared(spark):
+    # Questions and cities made up for the test; every city comes twice.
+    n = 12_000
+    texts = spark.range(n).select(F.format_string("fait-il chaud à port n%d ?", "id").alias("text"))
+    names = spark.range(2 * n).select(F.format_string("port n%d", F.col("id") % n).alias("name"))
+    started = monotonic()
+    found = names_in(texts, names).collect()
+    assert sorted(map(tuple, found)) == sorted((f"fait-il chaud à port n{i} ?", f"port n{i}") for i in range(n))
+    assert monotonic() - started < 60
+
+
 def _text(row):
     if row["content_blocks"] is not None:
         return " ".join(b["text"] or "" for b in row["content_blocks"] if b["type"] == "text")
